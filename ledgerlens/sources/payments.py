@@ -53,14 +53,15 @@ def raw_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payments")
 
 
-def latest_versions(raw: DataFrame, key: str = TXN_ID, order: str = INGESTED_AT) -> DataFrame:
-    """One row per ``key``: the one with the latest ``order`` value.
+def latest_versions(raw: DataFrame, key=TXN_ID, order: str = INGESTED_AT) -> DataFrame:
+    """One row per ``key`` (a column or list of columns): the one with the latest ``order``.
 
     Rows tied on (key, order) are identical copies, so any of them will do.
     The window shuffles once on the key; keys are payment ids, so no key
     holds more than its handful of versions.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return (raw.withColumn("_version_rank", F.row_number().over(w))
             .where(F.col("_version_rank") == 1)
             .drop("_version_rank"))
