@@ -21,7 +21,9 @@ from ledgerlens.schema import (
 )
 from ledgerlens.sources.payments import load_current_payments, raw_payments
 
-POSITIVE = F.sum(F.when(F.col(LABEL) == 1, 1).otherwise(0)).cast("long")
+def positives() -> F.Column:
+    """Number of laundering payments in a group."""
+    return F.sum(F.when(F.col(LABEL) == 1, 1).otherwise(0)).cast("long")
 
 
 def ingest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +128,7 @@ def typology_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments and positives per laundering typology, with the share of all payments."""
     cur = load_current_payments(spark, tables_dir)
     total = cur.count()
-    return (cur.groupBy(TYPOLOGY).agg(F.count("*").alias("n_rows"), POSITIVE.alias("n_positive"))
+    return (cur.groupBy(TYPOLOGY).agg(F.count("*").alias("n_rows"), positives().alias("n_positive"))
             .withColumn("share", F.col("n_rows") / F.lit(total)))
 
 
@@ -142,7 +144,7 @@ def payment_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments and positives per (payment type, payment currency, received currency)."""
     cur = load_current_payments(spark, tables_dir)
     return cur.groupBy(PAYMENT_TYPE, PAY_CCY, RECV_CCY).agg(
-        F.count("*").alias("n_rows"), POSITIVE.alias("n_positive"))
+        F.count("*").alias("n_rows"), positives().alias("n_positive"))
 
 
 PAYMENT_TYPE_COUNTS_SQL = with_current() + """
@@ -196,7 +198,7 @@ def label_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments, positives and their ratio per hour of a valid Time (null hour otherwise)."""
     cur = load_current_payments(spark, tables_dir)
     return (cur.groupBy(time_part(TIME, 0).alias("hour"))
-            .agg(F.count("*").alias("n_rows"), POSITIVE.alias("n_positive"))
+            .agg(F.count("*").alias("n_rows"), positives().alias("n_positive"))
             .withColumn("rate", F.col("n_positive") / F.col("n_rows")))
 
 
@@ -212,7 +214,7 @@ def label_rate_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments, positives and their ratio per day of week (Monday 0 to Sunday 6)."""
     cur = load_current_payments(spark, tables_dir)
     return (cur.groupBy(F.weekday(DATE).alias("day_of_week"))
-            .agg(F.count("*").alias("n_rows"), POSITIVE.alias("n_positive"))
+            .agg(F.count("*").alias("n_rows"), positives().alias("n_positive"))
             .withColumn("rate", F.col("n_positive") / F.col("n_rows")))
 
 
@@ -301,7 +303,7 @@ def top_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     cur = load_current_payments(spark, tables_dir)
     counts = (cur.select(arrow_pair(SENDER_LOC, RECEIVER_LOC).alias("route"), LABEL)
               .where(F.col("route").isNotNull())
-              .groupBy("route").agg(F.count("*").alias("n_rows"), POSITIVE.alias("n_positive")))
+              .groupBy("route").agg(F.count("*").alias("n_rows"), positives().alias("n_positive")))
     return top_k(counts, k, [F.col("n_rows").desc(), F.col("route").asc()]).select(
         "rank", "route", "n_rows", "n_positive")
 
