@@ -454,3 +454,14 @@ def approx_monthly_active_accounts(spark: SparkSession, tables_dir: str, rsd: fl
     return cur.groupBy(F.trunc(DATE, "month").alias("month")).agg(
         F.approx_count_distinct(SENDER, rsd).alias("senders"),
         F.approx_count_distinct(RECEIVER, rsd).alias("receivers"))
+
+
+def _profile_sql() -> str:
+    from ledgerlens.schema import PAYMENT_SCHEMA
+    parts = [f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+             f"count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS null_count, count(*) AS n_rows FROM current_payments"
+             for f in PAYMENT_SCHEMA.fields]
+    return with_current() + "\nUNION ALL\n".join(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_sql()
