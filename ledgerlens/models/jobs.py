@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import md5_bucket
+from ledgerlens.models import explain
 from ledgerlens.models import trees as TR
 from ledgerlens.operators import graph as G
 from ledgerlens.operators import metrics as M
@@ -27,7 +28,7 @@ from ledgerlens.operators import splits as S
 from ledgerlens.plans.graph import Snapshots
 from ledgerlens.plans.training_data import encoded_inputs
 from ledgerlens.schema import INGESTED_AT, LABEL, RECEIVER, SENDER, TXN_ID
-from ledgerlens.session import work_path
+from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources.payments import load_current_payments, raw_payments
 from ledgerlens.sources.store import _fs
 
@@ -46,12 +47,18 @@ def input_key(spark: SparkSession, tables_dir: str) -> str:
 
 
 def tree_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.add_date_split(TR.tree_feature_table(load_current_payments(spark, tables_dir)))
+    """The fifteen tree features with the split, checkpointed: boosting passes over it many times."""
+    checkpoint_root(spark)
+    return S.add_date_split(TR.tree_feature_table(load_current_payments(spark, tables_dir))).checkpoint()
+
+
+def tree_model_path(spark: SparkSession, tables_dir: str) -> str:
+    return work_path(spark, f"models/gbt-{input_key(spark, tables_dir)}", unique=False)
 
 
 def saved_tree_model(spark: SparkSession, tables_dir: str, params: TR.TreeParams = TR.TreeParams()) -> PipelineModel:
     """The boosted-tree model fitted on train plus validation rows; fitted and saved on first use."""
-    path = work_path(spark, f"models/gbt-{input_key(spark, tables_dir)}", unique=False)
+    path = tree_model_path(spark, tables_dir)
     if _exists(spark, f"{path}/metadata/_SUCCESS"):
         return PipelineModel.load(path)
     table = tree_training_table(spark, tables_dir)
@@ -135,7 +142,6 @@ def train_tabular_network(spark: SparkSession, tables_dir: str, seed: int = 42,
     over 0.10 to 0.85. Encoder and model are saved next to the scores.
     """
     table, encoder = encoded_inputs(spark, tables_dir)
-    sizes = encoder.category_sizes()
     encoded = encoder.transform(table).select(TXN_ID, "split", F.col(LABEL).alias("label"), "cat", "num",
                                               SENDER, RECEIVER)
     n_cat = len(encoder.categorical)
@@ -148,30 +154,27 @@ def train_tabular_network(spark: SparkSession, tables_dir: str, seed: int = 42,
                            handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cat_cols] + ["numv"], outputCol="features")
     oh_model = onehot.fit(inputs.where(F.col("split") == "train"))
-    prepared = assembler.transform(oh_model.transform(inputs)).select(TXN_ID, "split", "label", "features").persist()
-    try:
-        train = prepared.where(F.col("split") == "train")
-        draws = S.weighted_resample(train.select(TXN_ID, F.col("label").alias(LABEL)), seed)
-        resampled = draws.join(train, TXN_ID).select("features", F.col("label").cast("double").alias("label"))
-        width = len(prepared.first().features)
-        mlp = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], maxIter=max_iter, blockSize=512,
-                                             seed=seed, labelCol="label", featuresCol="features")
-        model = mlp.fit(resampled)
-        held = prepared.where(F.col("split").isin("validation", "test"))
-        scored = model.transform(held).select(TXN_ID, "split", "label",
-                                              vector_to_array("probability")[1].alias("score"))
-        best = M.best_threshold(scored.where(F.col("split") == "validation").withColumn("_all", F.lit(1)), ["_all"],
-                                M.default_grid(0.10, 0.85, 0.05)).first()
-        out = work_path(spark, "tabular_network")
-        model.write().overwrite().save(f"{out}/model")
-        oh_model.write().overwrite().save(f"{out}/onehot")
-        spark.createDataFrame([(encoder.to_json(), float(best.threshold))], "encoder string, threshold double") \
-            .coalesce(1).write.mode("overwrite").json(f"{out}/encoder")
-        result = scored.select(TXN_ID, "split", "score", F.lit(float(best.threshold)).alias("threshold"))
-        result.write.mode("overwrite").parquet(f"{out}/scores")
-        return spark.read.parquet(f"{out}/scores")
-    finally:
-        prepared.unpersist()
+    prepared = assembler.transform(oh_model.transform(inputs)).select(TXN_ID, "split", "label", "features").checkpoint()
+    train = prepared.where(F.col("split") == "train")
+    draws = S.weighted_resample(train.select(TXN_ID, F.col("label").alias(LABEL)), seed)
+    resampled = draws.join(train, TXN_ID).select("features", F.col("label").cast("double").alias("label"))
+    width = len(prepared.first().features)
+    mlp = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], maxIter=max_iter, blockSize=512,
+                                         seed=seed, labelCol="label", featuresCol="features")
+    model = mlp.fit(resampled)
+    held = prepared.where(F.col("split").isin("validation", "test"))
+    scored = model.transform(held).select(TXN_ID, "split", "label",
+                                          vector_to_array("probability")[1].alias("score"))
+    best = M.best_threshold(scored.where(F.col("split") == "validation").withColumn("_all", F.lit(1)), ["_all"],
+                            M.default_grid(0.10, 0.85, 0.05)).first()
+    out = work_path(spark, "tabular_network")
+    model.write().overwrite().save(f"{out}/model")
+    oh_model.write().overwrite().save(f"{out}/onehot")
+    spark.createDataFrame([(encoder.to_json(), float(best.threshold))], "encoder string, threshold double") \
+        .coalesce(1).write.mode("overwrite").json(f"{out}/encoder")
+    result = scored.select(TXN_ID, "split", "score", F.lit(float(best.threshold)).alias("threshold"))
+    result.write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 def edge_classifier_inputs(spark: SparkSession, tables_dir: str, decay: float = 0.5, hops: int = 3) -> DataFrame:
@@ -222,31 +225,63 @@ def train_edge_classifier(spark: SparkSession, tables_dir: str, max_iter: int =
 
     Saves the scaler and model and a per-iteration objective history.
     """
-    inputs = edge_classifier_inputs(spark, tables_dir).persist()
-    try:
-        train = inputs.where(F.col("split") == "train")
-        counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
-        total = sum(counts.values())
-        weight = F.lit(0.0)
-        for y, c in counts.items():
-            weight = F.when(F.col("label") == y, F.lit(total / (len(counts) * c))).otherwise(weight)
-        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(train)
-        lr = LogisticRegression(featuresCol="scaled", labelCol="label", weightCol="w", maxIter=max_iter,
-                                regParam=0.01, standardization=False)
-        model = lr.fit(scaler.transform(train.withColumn("label", F.col("label").cast("double"))).withColumn("w", weight))
-        held = inputs.where(F.col("split").isin("validation", "test"))
-        scored = model.transform(scaler.transform(held)).select(
-            TXN_ID, "split", vector_to_array("probability")[1].alias("score"))
-        out = work_path(spark, "edge_classifier")
-        model.write().overwrite().save(f"{out}/model")
-        scaler.write().overwrite().save(f"{out}/scaler")
-        history = list(enumerate(model.summary.objectiveHistory, start=1))
-        spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.mode("overwrite").json(f"{out}/history")
-        scored.write.mode("overwrite").parquet(f"{out}/scores")
-        return spark.read.parquet(f"{out}/scores")
-    finally:
-        inputs.unpersist()
+    checkpoint_root(spark)
+    inputs = edge_classifier_inputs(spark, tables_dir).checkpoint()
+    train = inputs.where(F.col("split") == "train")
+    counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    total = sum(counts.values())
+    weight = F.lit(0.0)
+    for y, c in counts.items():
+        weight = F.when(F.col("label") == y, F.lit(total / (len(counts) * c))).otherwise(weight)
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(train)
+    lr = LogisticRegression(featuresCol="scaled", labelCol="label", weightCol="w", maxIter=max_iter,
+                            regParam=0.01, standardization=False)
+    model = lr.fit(scaler.transform(train.withColumn("label", F.col("label").cast("double"))).withColumn("w", weight))
+    held = inputs.where(F.col("split").isin("validation", "test"))
+    scored = model.transform(scaler.transform(held)).select(
+        TXN_ID, "split", vector_to_array("probability")[1].alias("score"))
+    out = work_path(spark, "edge_classifier")
+    model.write().overwrite().save(f"{out}/model")
+    scaler.write().overwrite().save(f"{out}/scaler")
+    history = list(enumerate(model.summary.objectiveHistory, start=1))
+    spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.mode("overwrite").json(f"{out}/history")
+    scored.write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 def training_report(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.json(path).toJSON().first())
+
+
+# Payments explained per run; the reference explanation covers a sample of this size.
+EXPLAIN_SAMPLE = 100_000
+
+
+def tree_explanations(spark: SparkSession, tables_dir: str, n: int = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
+    """Shapley contributions of each tree feature to the saved model's log-odds, for a sample of test payments."""
+    model = saved_tree_model(spark, tables_dir)
+    table = tree_training_table(spark, tables_dir).where(F.col("split") == "test")
+    sample = S.sample_rows(table, n, seed)
+    return explain.explain_sample(spark, tree_model_path(spark, tables_dir), model, sample)
+
+
+def explained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree explanations stored once per run, so the reports below reuse one computation."""
+    out = work_path(spark, "tree_explanations")
+    tree_explanations(spark, tables_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree features ranked by mean absolute contribution over the explained payments."""
+    return explain.importance(explained(spark, tables_dir))
+
+
+def feature_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per explained payment: value and contribution of six chosen features, with the amount."""
+    return explain.dependence(explained(spark, tables_dir))
+
+
+def reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per explained payment, its features ordered by contribution towards an alert."""
+    return explain.reasons(explained(spark, tables_dir))

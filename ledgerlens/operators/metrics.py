@@ -130,7 +130,7 @@ def ranking_metrics(df: DataFrame, keys: list[str]) -> DataFrame:
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     prev_tp, prev_fp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
     prev_prec = F.when(prev_tp + prev_fp == 0, F.lit(1.0)).otherwise(prev_tp / (prev_tp + prev_fp))
-    step = F.col("pos") / F.col("P")
+    step = F.when(F.col("P") > 0, F.col("pos") / F.col("P"))
     return sc.groupBy(*keys).agg(
         F.when(F.first("P") > 0, F.sum(step * prec)).alias("average_precision"),
         F.when(F.first("P") > 0, F.sum(step * (prec + prev_prec) / 2)).alias("pr_auc"),

@@ -79,3 +79,52 @@ def asof_match(queries: DataFrame, right: DataFrame, by: list[str], on: str,
     return (q.unionByName(r)
             .select(*by, on, "_side", F.last(payload, ignorenulls=True).over(w).alias(payload))
             .where(F.col("_side") == 1).drop("_side"))
+
+
+HOT_GROUP_ROWS = 1_000_000
+MEDIAN_BUCKETS = 256
+
+
+def exact_medians(df: DataFrame, keys: list[str], value: str, alias: str = "median",
+                  hot_rows: int = HOT_GROUP_ROWS, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+
+    Groups up to ``hot_rows`` rows use Spark's ``median``, whose buffer holds
+    the group's values in one task. Larger groups, at most rows / hot_rows of
+    them (so their key list is safe to broadcast), are solved by selection:
+    values are bucketed by global value-range bounds, bucket counts locate the
+    bucket of each middle rank, and only those buckets are ordered, each in
+    its own task. Nulls are ignored.
+    """
+    vals = df.select(*keys, value).where(F.col(value).isNotNull())
+    sizes = vals.groupBy(*keys).agg(F.count("*").alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_rows).select(*keys)
+    small = (vals.join(F.broadcast(hot), keys, "left_anti")
+             .groupBy(*keys).agg(F.median(value).alias(alias)))
+    big_vals = vals.join(F.broadcast(hot), keys, "left_semi")
+    if big_vals.isEmpty():
+        return small
+    probs = [i / buckets for i in range(1, buckets)]
+    cut = big_vals.agg(F.percentile_approx(value, probs, 10 * buckets)).first()[0]
+    v = F.col(value)
+    bounds = F.array(*[F.lit(c) for c in sorted(set(cut))])
+    counts = (big_vals.withColumn("_b", F.size(F.filter(bounds, lambda x: x < v)))
+              .groupBy(*keys, "_b", value).agg(F.count("*").alias("_k")))
+    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_k").alias("_nb"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(
+        *keys, "_b", "_nb", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_start"),
+        F.sum("_nb").over(Window.partitionBy(*keys)).alias("_n"))
+    lo, hi = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    end = F.col("_start") + F.col("_nb")
+    targets = per_bucket.where(((F.col("_start") <= lo) & (lo < end)) | ((F.col("_start") <= hi) & (hi < end))
+                               ).select(*keys, "_b", "_start", lo.alias("_lo"), hi.alias("_hi"))
+    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.join(targets, [*keys, "_b"])
+              .withColumn("_cum", F.col("_start") + F.sum("_k").over(within)))
+    first_rank = F.col("_cum") - F.col("_k")
+    picks = ranked.groupBy(*keys).agg(
+        F.max(F.when((first_rank <= F.col("_lo")) & (F.col("_lo") < F.col("_cum")), v)).alias("_vlo"),
+        F.max(F.when((first_rank <= F.col("_hi")) & (F.col("_hi") < F.col("_cum")), v)).alias("_vhi"))
+    big = picks.select(*keys, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * 0.5).alias(alias))
+    return small.unionByName(big)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import arrow_pair, normalize_location, time_part, trim_blank, valid_time_text
 from ledgerlens.operators import features as feat
+from ledgerlens.operators.ordering import exact_medians
 from ledgerlens.operators.profile import (
     correlation, first_seen_codes, nearest_rank_quantiles, null_profile, top_k,
 )
@@ -174,7 +175,10 @@ FROM current_payments GROUP BY Is_laundering
 def median_amount_by_typology(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median amount and payment count per laundering typology."""
     cur = load_current_payments(spark, tables_dir)
-    return cur.groupBy(TYPOLOGY).agg(F.median(AMOUNT).alias("median_amount"), F.count("*").alias("n_rows"))
+    counts = cur.groupBy(TYPOLOGY).agg(F.count("*").alias("n_rows"))
+    medians = exact_medians(cur, [TYPOLOGY], AMOUNT, "median_amount")
+    return counts.join(medians, counts[TYPOLOGY].eqNullSafe(medians[TYPOLOGY]), "left").select(
+        counts[TYPOLOGY], "median_amount", "n_rows")
 
 
 MEDIAN_AMOUNT_BY_TYPOLOGY_SQL = with_current() + """

@@ -49,7 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder, which is also registered as the context's checkpoint directory.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # the configured folder is shared by every session; the context's checkpoint
+    # directory is a per-session subfolder of it, used only for RDD checkpoints
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.models import trees
@@ -30,3 +31,56 @@ def test_small_boosted_trees(spark, sf0001):
 def test_early_stopping_round():
     assert trees.early_stopping_round([5, 4, 3, 3.5, 3.6, 3.7], patience=3) == 3
     assert trees.early_stopping_round([5, 4, 3], patience=50) == 3
+
+
+def _brute_force_shapley(nodes, x):
+    import itertools
+    import math
+    m = len(x)
+
+    def value(node_id, subset):
+        nd = nodes[node_id]
+        if nd["left"] < 0:
+            return nd["prediction"]
+        if nd["feature"] in subset:
+            child = nd["left"] if x[nd["feature"]] <= nd["threshold"] else nd["right"]
+            return value(child, subset)
+        return sum(nodes[c]["cover"] / nd["cover"] * value(c, subset) for c in (nd["left"], nd["right"]))
+
+    phi = [0.0] * m
+    for i in range(m):
+        others = [j for j in range(m) if j != i]
+        for k in range(m):
+            for s in itertools.combinations(others, k):
+                weight = math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m)
+                phi[i] += weight * (value(0, set(s) | {i}) - value(0, set(s)))
+    return phi
+
+
+def test_tree_shap_matches_brute_force():
+    import numpy as np
+    from ledgerlens.models.explain import expected_value, tree_contributions
+
+    def node(i, pred, cover, left=-1, right=-1, feature=-1, threshold=0.0):
+        return i, {"id": i, "prediction": pred, "cover": cover, "left": left, "right": right,
+                   "feature": feature, "threshold": threshold}
+
+    # a small tree that splits on feature 0 twice along one path
+    nodes = dict([
+        node(0, 0.0, 100, 1, 2, 0, 0.5), node(1, 0.0, 60, 3, 4, 1, 2.0), node(2, 0.0, 40, 5, 6, 0, 0.8),
+        node(3, 1.0, 45), node(4, -2.0, 15), node(5, 0.5, 10, 7, 8, 2, 1.0), node(6, 3.0, 30),
+        node(7, -1.0, 4), node(8, 2.0, 6),
+    ])
+    x = np.array([[0.2, 1.0, 0.0], [0.7, 5.0, 3.0], [0.9, 0.0, 0.0], [0.6, 3.0, 0.5]])
+    phi = tree_contributions(nodes, x)
+    for row in range(len(x)):
+        assert phi[row] == pytest.approx(_brute_force_shapley(nodes, x[row]), abs=1e-12)
+        leaf_value = _predict(nodes, x[row])
+        assert phi[row].sum() + expected_value(nodes) == pytest.approx(leaf_value, abs=1e-12)
+
+
+def _predict(nodes, x):
+    i = 0
+    while nodes[i]["left"] >= 0:
+        i = nodes[i]["left"] if x[nodes[i]["feature"]] <= nodes[i]["threshold"] else nodes[i]["right"]
+    return nodes[i]["prediction"]

@@ -144,7 +144,7 @@ def test_dense_nodes_zero_for_inactive(spark):
 def test_neighbor_mean_counts_each_payment(spark):
     a, b, x = 1, 2, 9
     nodes = spark.createDataFrame([(a, 0), (b, 1), (x, 2)], "account long, node_id long")
-    zero = [0] * 14
+    zero = [0.0] * 14
     feats = spark.createDataFrame(
         [(D0, a, 1.0, *zero), (D0, b, 4.0, *zero), (D0, x, 0.0, *zero)],
         "window_start date, account long, " + ", ".join(f"{c} double" for c in graph.NODE_FEATURES))
@@ -281,3 +281,14 @@ def test_weighted_resample_share(spark):
     assert abs(share - expected) < 4 * sd
     again = splits.weighted_resample(df, seed=3).orderBy("draw").collect()
     assert again == draws.orderBy("draw").collect()
+
+
+def test_exact_medians_hot_and_small_groups(spark):
+    import random
+    rnd = random.Random(5)
+    rows = [("hot", float(rnd.randint(-50, 500))) for _ in range(3001)] + [("hot2", float(x)) for x in range(1000)]
+    rows += [("small", 1.0), ("small", 4.0), ("single", 7.0), ("nulls", None), ("nulls", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.m for r in ordering.exact_medians(df, ["g"], "v", "m", hot_rows=100, buckets=16).collect()}
+    expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    assert got == pytest.approx(expected)
