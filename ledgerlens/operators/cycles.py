@@ -14,7 +14,7 @@ unvisited accounts, one join per step:
    start.
 3. The frontier of open paths is checkpointed every round (to the session's
    checkpoint folder), so the lineage stays short and a lost executor only
-   repeats one round.
+   repeats one round. Trimming rounds are checkpointed the same way.
 
 The work is the number of simple paths through the trimmed graph, which is
 small when cycles stay short and local, as in payment networks. There is no
@@ -40,15 +40,20 @@ def monthly_edges(payments: DataFrame) -> DataFrame:
 def trim_acyclic(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
     """Drop edges touching accounts with no in-edge or no out-edge, repeatedly.
 
-    Stopping early only leaves more edges, never changes the cycles found.
+    One aggregation per round finds the accounts with both. Each round is
+    checkpointed: the round reads the previous table twice, so without
+    cutting the plan it would double every round. Stopping early only
+    leaves more edges, never changes the cycles found.
     """
     checkpoint_root(edges.sparkSession)
     current = edges.checkpoint()
     size = current.count()
     for _ in range(max_rounds):
-        has_out = current.select("month", F.col("src").alias("node")).distinct()
-        has_in = current.select("month", F.col("dst").alias("node")).distinct()
-        keep = has_out.join(has_in, ["month", "node"], "left_semi")
+        ends = (current.select("month", F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+                .unionByName(current.select("month", F.col("dst").alias("node"), F.lit(0).alias("out"),
+                                            F.lit(1).alias("in"))))
+        keep = (ends.groupBy("month", "node").agg(F.max("out").alias("o"), F.max("in").alias("i"))
+                .where((F.col("o") == 1) & (F.col("i") == 1)).select("month", "node"))
         trimmed = (current
                    .join(keep.withColumnRenamed("node", "src"), ["month", "src"], "left_semi")
                    .join(keep.withColumnRenamed("node", "dst"), ["month", "dst"], "left_semi")
