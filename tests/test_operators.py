@@ -292,3 +292,24 @@ def test_exact_medians_hot_and_small_groups(spark):
     got = {r.g: r.m for r in ordering.exact_medians(df, ["g"], "v", "m", hot_rows=100, buckets=16).collect()}
     expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     assert got == pytest.approx(expected)
+
+
+def test_account_memory_matches_recurrence(spark):
+    import random
+    rnd = random.Random(11)
+    starts = [D0 + dt.timedelta(days=7 * i) for i in range(12)]
+    rows, expected = [], {}
+    for node in range(4):
+        state = [0.0] * 15
+        for i, s in enumerate(starts):
+            f = [float(rnd.randint(0, 3)) if rnd.random() < 0.3 else 0.0 for _ in range(15)]
+            if node == 3:
+                f = [0.0] * 15
+            state = [0.5 * p + x for p, x in zip(state, f)]
+            rows.append((s, node, f))
+            expected[(s, node)] = state
+    dense = spark.createDataFrame(rows, "window_start date, node_id long, features array<double>")
+    got = {(r.window_start, r.node_id): r.state for r in graph.account_memory(dense, starts, 0.5).collect()}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v)

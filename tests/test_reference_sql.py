@@ -1,35 +1,28 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on the stored tables."""
+"""Every job that has reference SQL returns the same rows as DuckDB on the stored tables.
+
+A job's reference SQL is the module constant named after it in capitals with
+an ``_SQL`` suffix.
+"""
 
 from __future__ import annotations
 
 import pytest
 
 from conftest import assert_same_rows
-from ledgerlens.plans import evaluation, features, profiling
-
-JOBS = [
-    (profiling, "ingest_payments"), (profiling, "payment_quality_report"), (profiling, "describe_amounts"),
-    (profiling, "typology_counts"), (profiling, "payment_type_counts"), (profiling, "class_balance"),
-    (profiling, "median_amount_by_typology"), (profiling, "daily_class_counts"),
-    (profiling, "label_rate_by_hour"), (profiling, "label_rate_by_weekday"), (profiling, "distinct_counts"),
-    (profiling, "amount_frequency_bands"), (profiling, "top_locations"), (profiling, "top_routes"),
-    (profiling, "top_currency_pairs"), (profiling, "first_seen_encode"), (profiling, "target_correlation"),
-    (profiling, "correlation_matrix"),
-    (features, "calendar_risk_flags"), (features, "parse_payment_timestamp"), (features, "rolling_fan_features"),
-    (features, "trailing_fan_features"), (features, "monthly_flow_features"), (features, "daily_pair_count"),
-    (features, "sender_amount_dispersion"), (features, "account_activity_counts"),
-    (features, "next_outflow_after_receipt"), (features, "monthly_cycle_counts"),
-    (features, "top_fan_in_receivers"),
-    (evaluation, "scored_payments"), (evaluation, "confusion_counts"), (evaluation, "threshold_metrics"),
-    (evaluation, "class_report"), (evaluation, "best_threshold"), (evaluation, "pr_curve"),
-    (evaluation, "average_precision"), (evaluation, "pr_auc_trapezoid"), (evaluation, "roc_auc"),
-    (evaluation, "roc_curve"), (evaluation, "log_loss"), (evaluation, "focal_loss"),
-    (evaluation, "evaluate_splits"), (evaluation, "compare_models"),
-]
-
-
-@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+from ledgerlens.plans import evaluation, features, graph, history, ingest, profiling, training_data
+
+MODULES = [profiling, features, evaluation, graph, history, training_data, ingest]
+JOBS = sorted({(m.__name__.rsplit(".", 1)[1], name[:-4].lower())
+               for m in MODULES for name in dir(m)
+               if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))})
+BY_NAME = {m.__name__.rsplit(".", 1)[1]: m for m in MODULES}
+
+
+@pytest.mark.parametrize("module,name", JOBS, ids=[f"{m}.{n}" for m, n in JOBS])
 def test_matches_reference_sql(spark, sf0001, module, name):
-    job = getattr(module, name)
-    sql = getattr(module, name.upper() + "_SQL")
-    assert_same_rows(job(spark, sf0001), sql, sf0001)
+    mod = BY_NAME[module]
+    assert_same_rows(getattr(mod, name)(spark, sf0001), getattr(mod, name.upper() + "_SQL"), sf0001)
+
+
+def test_every_job_with_sql_is_covered():
+    assert len(JOBS) >= 60
