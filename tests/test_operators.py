@@ -313,3 +313,16 @@ def test_account_memory_matches_recurrence(spark):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_strided_windows_with_unit_stride_equal_forward_counts(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(i + 1, rnd.randint(1, 6), rnd.choice([50, 51, 52]), rnd.randint(0, 80), 1) for i in range(150)]
+    df = payments(spark, rows)
+    strided = features.add_strided_fan_in(df, period=30, stride=1, name="fin")
+    forward = features.add_rolling_fan_features(df)
+    assert by_id(strided, "fin") == by_id(forward, "fanin_30d")
+    weekly = features.add_strided_fan_in(df, period=30, stride=7, name="fin")
+    matched = weekly.where(F.col("matched_window_start").isNotNull())
+    assert matched.where(F.col("matched_window_start") < F.col("Date")).count() == 0
