@@ -295,3 +295,32 @@ def write_feature_table(spark: SparkSession, tables_dir: str, out_path: str) ->
     """Build the feature table and store it as Parquet at ``out_path``."""
     build_feature_table(spark, tables_dir).write.mode("overwrite").parquet(out_path)
     return out_path
+
+
+def rapid_pass_through(spark: SparkSession, tables_dir: str, days: int = 1, tolerance: float = 0.1) -> DataFrame:
+    """Receiving accounts that pay money straight on, a mule pattern.
+
+    A receipt passes through when the account's next onward payment (same
+    day or later, as in ``next_outflow_after_receipt``) follows within
+    ``days`` days and its amount is within ``tolerance`` of the receipt.
+    Per receiving account: receipts, receipts passed through, and their share.
+    """
+    base = current(spark, tables_dir).select(TXN_ID, SENDER, RECEIVER, DATE, AMOUNT)
+    nxt = features.add_next_outflow(base)
+    passed = ((F.col("days_to_next") <= days)
+              & (F.abs(F.col("next_amount") - F.col(AMOUNT)) <= F.lit(tolerance) * F.abs(F.col(AMOUNT))))
+    return (nxt.groupBy(RECEIVER)
+            .agg(F.count("*").alias("n_receipts"),
+                 F.count_if(F.coalesce(passed, F.lit(False))).alias("n_passed_through"))
+            .withColumn("share_passed_through", F.col("n_passed_through") / F.col("n_receipts")))
+
+
+RAPID_PASS_THROUGH_SQL = NEXT_OUTFLOW_AFTER_RECEIPT_SQL.replace(
+    "\nSELECT a.txn_id, n.next_txn_id", ",\nnx AS (SELECT a.txn_id, a.Receiver_account, a.Amount, n.next_txn_id", 1
+).rstrip() + """)
+SELECT Receiver_account, count(*) AS n_receipts,
+       count(*) FILTER (WHERE days_to_next <= 1 AND abs(next_amount - Amount) <= 0.1 * abs(Amount)) AS n_passed_through,
+       count(*) FILTER (WHERE days_to_next <= 1 AND abs(next_amount - Amount) <= 0.1 * abs(Amount)) / count(*)
+         AS share_passed_through
+FROM nx GROUP BY Receiver_account
+"""
