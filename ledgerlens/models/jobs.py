@@ -8,7 +8,6 @@ so scoring jobs load the model the training job saved instead of refitting.
 from __future__ import annotations
 
 import hashlib
-import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,13 +29,13 @@ from ledgerlens.plans.training_data import encoded_inputs
 from ledgerlens.schema import INGESTED_AT, LABEL, RECEIVER, SENDER, TXN_ID
 from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources.payments import load_current_payments, raw_payments
-from ledgerlens.sources.store import _fs
+from ledgerlens.sources.store import filesystem
 
 TREE_GRID = [(d, lr, ss) for d in (3, 5, 10) for lr in (0.1, 0.05, 0.01) for ss in (0.3, 0.5, 1.0)]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return fs.exists(p)
 
 
@@ -247,41 +246,3 @@ def train_edge_classifier(spark: SparkSession, tables_dir: str, max_iter: int =
     spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.mode("overwrite").json(f"{out}/history")
     scored.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
-
-
-def training_report(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.json(path).toJSON().first())
-
-
-# Payments explained per run; the reference explanation covers a sample of this size.
-EXPLAIN_SAMPLE = 100_000
-
-
-def tree_explanations(spark: SparkSession, tables_dir: str, n: int = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
-    """Shapley contributions of each tree feature to the saved model's log-odds, for a sample of test payments."""
-    model = saved_tree_model(spark, tables_dir)
-    table = tree_training_table(spark, tables_dir).where(F.col("split") == "test")
-    sample = S.sample_rows(table, n, seed)
-    return explain.explain_sample(spark, tree_model_path(spark, tables_dir), model, sample)
-
-
-def explained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tree explanations stored once per run, so the reports below reuse one computation."""
-    out = work_path(spark, "tree_explanations")
-    tree_explanations(spark, tables_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
-def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tree features ranked by mean absolute contribution over the explained payments."""
-    return explain.importance(explained(spark, tables_dir))
-
-
-def feature_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per explained payment: value and contribution of six chosen features, with the amount."""
-    return explain.dependence(explained(spark, tables_dir))
-
-
-def reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per explained payment, its features ordered by contribution towards an alert."""
-    return explain.reasons(explained(spark, tables_dir))

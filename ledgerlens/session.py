@@ -10,7 +10,6 @@ of its own, which is the situation of tests and single-machine use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def work_path(spark: SparkSession, name: str, unique: bool = True) -> str:
     root = checkpoint_root(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
     return f"{root}/ledgerlens/{name}{suffix}"
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

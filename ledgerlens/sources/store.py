@@ -23,7 +23,8 @@ from ledgerlens.sources.payments import is_complete, latest_versions, missing_fi
 VERSION_PREFIX = "version="
 
 
-def _fs(spark: SparkSession, root: str):
+def filesystem(spark: SparkSession, root: str):
+    """The Hadoop filesystem holding ``root`` and the path object, for listing versions."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -31,7 +32,7 @@ def _fs(spark: SparkSession, root: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers whose write finished (their ``_SUCCESS`` marker exists)."""
-    fs, path = _fs(spark, root)
+    fs, path = filesystem(spark, root)
     if not fs.exists(path):
         return []
     jvm = spark.sparkContext._jvm
