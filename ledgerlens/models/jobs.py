@@ -246,3 +246,38 @@ def train_edge_classifier(spark: SparkSession, tables_dir: str, max_iter: int =
     spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.mode("overwrite").json(f"{out}/history")
     scored.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+# Payments explained per run: enough for stable importance ranks, small enough to broadcast.
+EXPLAIN_SAMPLE = 100_000
+
+
+def tree_explanations(spark: SparkSession, tables_dir: str, n: int = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
+    """Shapley contributions of each tree feature to the saved model's log-odds, for a sample of test payments."""
+    model = saved_tree_model(spark, tables_dir)
+    table = tree_training_table(spark, tables_dir).where(F.col("split") == "test")
+    sample = S.sample_rows(table, n, seed)
+    return explain.explain_sample(spark, tree_model_path(spark, tables_dir), model, sample)
+
+
+def explained(spark: SparkSession, tables_dir: str, n: int = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
+    """Tree explanations stored once per input table and sample, so the reports below share them."""
+    out = work_path(spark, f"explanations/{input_key(spark, tables_dir)}-{n}-{seed}", unique=False)
+    if not _exists(spark, f"{out}/_SUCCESS"):
+        tree_explanations(spark, tables_dir, n, seed).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree features ranked by mean absolute contribution over the explained payments."""
+    return explain.importance(explained(spark, tables_dir))
+
+
+def feature_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per explained payment: value and contribution of six chosen features, with the amount."""
+    return explain.dependence(explained(spark, tables_dir))
+
+
+def reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per explained payment, its features ordered by contribution towards an alert."""
+    return explain.reasons(explained(spark, tables_dir))
