@@ -26,3 +26,17 @@ def test_matches_reference_sql(spark, sf0001, module, name):
 
 def test_every_job_with_sql_is_covered():
     assert len(JOBS) >= 60
+
+
+def test_feature_table_agrees_with_feature_jobs(spark, sf0001):
+    from pyspark.sql import functions as F
+    table = features.build_feature_table(spark, sf0001)
+    parts = [features.rolling_fan_features, features.monthly_flow_features, features.daily_pair_count,
+             features.sender_amount_dispersion, features.account_activity_counts, features.monthly_cycle_counts,
+             features.calendar_risk_flags]
+    for job in parts:
+        part = job(spark, sf0001)
+        types = dict(part.dtypes)
+        cols = [F.round(c, 6).alias(c) if types[c] == "double" else F.col(c) for c in part.columns]
+        a, b = table.select(*cols), part.select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job.__name__
