@@ -189,3 +189,38 @@ def add_strided_fan_in(df: DataFrame, period: int = 30, stride: int = 7, origin=
     matched = asof_match(queries, right, ["_acct"], "_day", "_w", "forward")
     out = df.join(matched, (df[account] == matched["_acct"]) & (df[DATE] == matched["_day"]), "left")
     return out.select(*df.columns, "_w.matched_window_start", f"_w.{name}")
+
+
+def receiver_day_features(df: DataFrame) -> DataFrame:
+    """Per (receiver, date): forward fan-in counts and the receiver's daily, weekly and monthly figures.
+
+    Built on aggregated key tables, so attaching it to the payments takes one
+    join on (receiver, date) instead of one per feature.
+    """
+    recv, _ = _fan_counts(df, "forward")
+    keyed = df.withColumns({"_week": F.trunc(DATE, "week"), "_month": F.trunc(DATE, "month")})
+    daily = keyed.groupBy(RECEIVER, DATE).agg(F.count("*").alias("daily_receiver_transaction"),
+                                              F.first("_week").alias("_week"), F.first("_month").alias("_month"))
+    weekly = keyed.groupBy(RECEIVER, "_week").agg(F.count("*").alias("weekly_receiver_transaction"))
+    monthly = keyed.groupBy(RECEIVER, "_month").agg(F.sum(AMOUNT).alias("monthly_receive"))
+    return (daily.join(recv, [RECEIVER, DATE]).join(weekly, [RECEIVER, "_week"]).join(monthly, [RECEIVER, "_month"])
+            .drop("_week", "_month"))
+
+
+def sender_day_features(df: DataFrame, month_counts: DataFrame | None = None) -> DataFrame:
+    """Per (sender, date): forward fan-out, the sender's daily, weekly and monthly figures and dispersion.
+
+    ``month_counts`` optionally adds per (``_month``, sender) columns, such as
+    monthly cycle counts, keyed the same way.
+    """
+    _, send = _fan_counts(df, "forward")
+    keyed = df.withColumns({"_week": F.trunc(DATE, "week"), "_month": F.trunc(DATE, "month")})
+    daily = keyed.groupBy(SENDER, DATE).agg(F.count("*").alias("daily_sender_transaction"),
+                                            F.first("_week").alias("_week"), F.first("_month").alias("_month"))
+    weekly = keyed.groupBy(SENDER, "_week").agg(F.count("*").alias("weekly_sender_transaction"))
+    monthly = keyed.groupBy(SENDER, "_month").agg(F.sum(AMOUNT).alias("monthly_send"))
+    if month_counts is not None:
+        monthly = monthly.join(month_counts, ["_month", SENDER], "left")
+    spread = keyed.groupBy(SENDER).agg(F.coalesce(F.stddev_samp(AMOUNT), F.lit(0.0)).alias("amount_dispersion_std"))
+    return (daily.join(send, [SENDER, DATE]).join(weekly, [SENDER, "_week"]).join(monthly, [SENDER, "_month"])
+            .join(spread, [SENDER]).drop("_week", "_month"))

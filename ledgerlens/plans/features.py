@@ -267,19 +267,30 @@ FEATURE_COLUMNS = [
 def feature_table(payments: DataFrame, max_cycle_length: int | None = None) -> DataFrame:
     """Widen current payments with every per-payment feature; one row per payment.
 
-    The features are joined onto a narrow key table (id, accounts, date,
-    amount) and the wide raw columns are joined back once at the end, so
-    each feature join shuffles only the narrow rows. The typology column
-    leaks the label and is left out.
+    Features sharing a key are assembled on aggregated key tables first
+    (per receiver and date, per sender and date, per directed pair and
+    date), so the payments take three joins, then the wide raw columns are
+    joined back once on txn_id. The typology column leaks the label and is
+    left out.
     """
     narrow = payments.select(TXN_ID, SENDER, RECEIVER, DATE, AMOUNT)
-    wide = features.add_amount_dispersion(
-        features.add_monthly_flows(
-            features.add_activity_counts(
-                features.add_daily_pair_count(
-                    features.add_rolling_fan_features(narrow)))))
-    wide = cycles.add_cycle_counts(wide, max_cycle_length)
-    derived = wide.drop(SENDER, RECEIVER, DATE, AMOUNT)
+    cycle_counts = cycles.cycles_per_account(narrow, max_cycle_length).select(
+        F.col("month").alias("_month"), F.col("account").alias(SENDER),
+        F.col("n_cycles").alias("circular_transaction_count"))
+    by_receiver = features.receiver_day_features(narrow)
+    by_sender = features.sender_day_features(narrow, cycle_counts)
+    pairs = narrow.groupBy(SENDER, RECEIVER, DATE).agg(F.count("*").alias("back_and_forth_transfers"))
+    wide = (narrow.join(by_receiver, [RECEIVER, DATE], "left").join(by_sender, [SENDER, DATE], "left")
+            .join(pairs, [SENDER, RECEIVER, DATE], "left"))
+    derived = wide.select(
+        TXN_ID, "fanin_30d", "daily_recieve", "daily_receive", "fanout_30d",
+        features.safe_ratio("fanin_30d", "fanout_30d").alias("fan_in_out_ratio"),
+        features.safe_ratio("fanin_30d", "daily_receive").alias("fanin_intensity_ratio"),
+        "back_and_forth_transfers", "daily_sender_transaction", "daily_receiver_transaction",
+        "weekly_sender_transaction", "weekly_receiver_transaction", "monthly_receive", "monthly_send",
+        features.safe_ratio("monthly_receive", "monthly_send").alias("sent_to_received_ratio_monthly"),
+        "amount_dispersion_std",
+        F.coalesce("circular_transaction_count", F.lit(0)).cast("long").alias("circular_transaction_count"))
     raw = features.add_risk_flags(features.add_calendar_parts(
         payments.select(*[c for c in PAYMENT_COLUMNS if c != TYPOLOGY])))
     raw = raw.withColumn("log_amount", F.when(F.col(AMOUNT) > -1, F.log1p(AMOUNT)))
