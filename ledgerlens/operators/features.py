@@ -224,3 +224,39 @@ def sender_day_features(df: DataFrame, month_counts: DataFrame | None = None) ->
     spread = keyed.groupBy(SENDER).agg(F.coalesce(F.stddev_samp(AMOUNT), F.lit(0.0)).alias("amount_dispersion_std"))
     return (daily.join(send, [SENDER, DATE]).join(weekly, [SENDER, "_week"]).join(monthly, [SENDER, "_month"])
             .join(spread, [SENDER]).drop("_week", "_month"))
+
+
+WINDOW_KINDS = ("rolling", "monthly", "pair")
+
+
+def window_features(df: DataFrame, specs: list[dict]) -> DataFrame:
+    """Apply named window-feature specs in order; an unknown kind raises ``ValueError``.
+
+    Kinds and their keys:
+
+    * ``rolling``: ``name``, ``account`` (column counted for), ``counterparty``,
+      ``period`` days (default 30), ``stride`` days (default 1: a window per
+      day, matched exactly; larger strides match the first window starting
+      on or after the payment date), ``direction`` ``forward`` or ``trailing``.
+    * ``monthly``: calendar-month inflow and outflow (``add_monthly_flows``).
+    * ``pair``: payments of the directed pair on the day (``add_daily_pair_count``).
+    """
+    for spec in specs:
+        kind = spec.get("kind")
+        if kind not in WINDOW_KINDS:
+            raise ValueError(f"unknown window feature kind {kind!r}; expected one of {WINDOW_KINDS}")
+        if kind == "monthly":
+            df = add_monthly_flows(df)
+        elif kind == "pair":
+            df = add_daily_pair_count(df)
+        else:
+            account, other = spec.get("account", RECEIVER), spec.get("counterparty", SENDER)
+            period, stride = int(spec.get("period", 30)), int(spec.get("stride", 1))
+            name = spec["name"]
+            if stride == 1:
+                lo, hi = (0, period) if spec.get("direction", "forward") == "forward" else (-period, 0)
+                counts = distinct_counts_in_ranges(df, account, other, DATE, {name: (lo, hi)})
+                df = df.join(counts, [account, DATE], "left")
+            else:
+                df = add_strided_fan_in(df, period, stride, None, account, other, name).drop("matched_window_start")
+    return df

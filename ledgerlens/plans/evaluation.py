@@ -303,3 +303,26 @@ SELECT e.model, e.pr_auc, e.recall,
 FROM ev e LEFT JOIN (SELECT * FROM ev WHERE model = 'gbt_baseline' AND split = 'test') b ON true
 WHERE e.split = 'test'
 """
+
+
+def read_evaluation(spark: SparkSession, path: str) -> DataFrame:
+    """Read metric records written by ``write_evaluation``."""
+    schema = ("model string, split string, threshold double, precision double, recall double, f1 double, "
+              "f2 double, roc_auc double, pr_auc double")
+    return spark.read.schema(schema).json(path)
+
+
+def write_scores(scores: DataFrame, path: str) -> str:
+    """Store scores (model, split, txn_id, label, score) as Parquet partitioned by model and split."""
+    scores.write.mode("overwrite").partitionBy("model", "split").parquet(path)
+    return path
+
+
+def read_scores(spark: SparkSession, path: str, model: str | None = None, split: str | None = None) -> DataFrame:
+    """Read stored scores; a model or split filter prunes the partitions read."""
+    df = spark.read.parquet(path)
+    if model is not None:
+        df = df.where(F.col("model") == model)
+    if split is not None:
+        df = df.where(F.col("split") == split)
+    return df.select("model", TXN_ID, "label", "score", "split")

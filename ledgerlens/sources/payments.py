@@ -38,6 +38,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+# Timestamps in payment CSV files: ISO 8601 with microseconds and the UTC offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_payments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw payment files with the declared schema (no inference).
 
@@ -45,7 +49,8 @@ def read_payments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """
     reader = spark.read.schema(PAYMENT_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return (reader.option("header", True).option("mode", "PERMISSIVE")
+                .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
     return reader.format(fmt).load(path)
 
 

@@ -326,3 +326,26 @@ def test_strided_windows_with_unit_stride_equal_forward_counts(spark):
     weekly = features.add_strided_fan_in(df, period=30, stride=7, name="fin")
     matched = weekly.where(F.col("matched_window_start").isNotNull())
     assert matched.where(F.col("matched_window_start") < F.col("Date")).count() == 0
+
+
+def test_window_feature_specs(spark):
+    df = payments(spark, [(1, 10, 99, 0, 1), (2, 11, 99, 30, 1), (3, 12, 99, 31, 1)])
+    out = features.window_features(df, [
+        {"kind": "rolling", "name": "fin", "account": "Receiver_account", "counterparty": "Sender_account"},
+        {"kind": "rolling", "name": "fin_back", "direction": "trailing"},
+        {"kind": "pair"}, {"kind": "monthly"}])
+    assert by_id(out, "fin") == [2, 2, 1] and by_id(out, "fin_back") == [1, 2, 2]
+    assert by_id(out, "back_and_forth_transfers") == [1, 1, 1]
+    with pytest.raises(ValueError):
+        features.window_features(df, [{"kind": "hourly"}])
+
+
+def test_scores_and_metrics_round_trip(spark, tmp_path):
+    from ledgerlens.plans import evaluation
+    scores = spark.createDataFrame([("m", 1, 1, 0.9, "test"), ("m", 2, 0, 0.1, "validation"),
+                                    ("n", 3, 1, None, "test")],
+                                   "model string, txn_id long, label int, score double, split string")
+    path = evaluation.write_scores(scores, str(tmp_path / "scores"))
+    back = evaluation.read_scores(spark, path)
+    assert sorted(back.collect()) == sorted(scores.select(*back.columns).collect())
+    assert [r.txn_id for r in evaluation.read_scores(spark, path, model="m", split="test").collect()] == [1]
