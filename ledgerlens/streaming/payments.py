@@ -135,17 +135,24 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
 
 
 def score_alert_hook(store_root: str, alerts_dir: str, score_fn: Callable[[DataFrame], DataFrame],
-                     threshold: float = 0.5) -> BatchHook:
+                     threshold: float = 0.5,
+                     context_fn: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> BatchHook:
     """Score the batch's current payments with features over everything read so far; append alerts.
 
-    ``score_fn`` maps current payments to (txn_id, score). Alerts of batch b
-    are written to ``alerts_dir/batch=b`` with overwrite, so a replayed batch
-    replaces its own alerts instead of repeating them.
+    ``score_fn`` maps current payments to (txn_id, score). ``context_fn``
+    narrows the current payments to those the batch rows' features depend on
+    (given all current rows and the batch rows); without it the features are
+    recomputed over the whole store. Alerts of batch b are written to
+    ``alerts_dir/batch=b`` with overwrite, so a replayed batch replaces its
+    own alerts instead of repeating them.
     """
 
     def hook(spark, before, after, batch, batch_id):
+        rows = after.where(is_complete())
         current = store.read_current(spark, store_root)
-        scored = score_fn(current).join(after.where(is_complete()).select(TXN_ID), TXN_ID, "left_semi")
+        if context_fn is not None:
+            current = context_fn(current, rows)
+        scored = score_fn(current).join(rows.select(TXN_ID), TXN_ID, "left_semi")
         alerts = scored.where(F.col("score") >= threshold).withColumn("batch_id", F.lit(batch_id).cast("long"))
         alerts.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
 

@@ -84,3 +84,22 @@ def _predict(nodes, x):
     while nodes[i]["left"] >= 0:
         i = nodes[i]["left"] if x[nodes[i]["feature"]] <= nodes[i]["threshold"] else nodes[i]["right"]
     return nodes[i]["prediction"]
+
+
+def test_feature_context_gives_the_same_features(spark, sf0001):
+    current = load_current_payments(spark, sf0001).persist()
+    days = sorted(r.Date for r in current.select("Date").distinct().collect())
+    # A micro-batch: every payment of one day early in the data and one day late in it.
+    batch = current.where(F.col("Date").isin(days[len(days) // 5], days[-3]))
+    context = trees.feature_context(current, batch)
+    assert context.count() < current.count()
+    assert context.groupBy("txn_id").count().where("count > 1").count() == 0
+    ids = batch.select("txn_id")
+    narrow = trees.tree_feature_table(context).join(ids, "txn_id", "left_semi")
+    full = trees.tree_feature_table(current).join(ids, "txn_id", "left_semi")
+    cols = ["txn_id", *trees.TREE_FEATURES]
+    got = sorted(tuple(r) for r in narrow.select(*cols).collect())
+    want = sorted(tuple(r) for r in full.select(*cols).collect())
+    assert len(got) == batch.count() > 0
+    assert got == want
+    current.unpersist()
