@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
+# Largest side, in rows of a few numbers each, joined by broadcast; beyond it a shuffle join.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, limit: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its counted ``rows`` are within ``limit``
+    (``BROADCAST_ROWS`` by default), else unchanged for a shuffle join."""
+    return F.broadcast(df) if rows <= (BROADCAST_ROWS if limit is None else limit) else df
 
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str],
@@ -23,9 +31,15 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: lis
 
     Rows are ordered by ``order_col`` ascending, which must be unique within a
     group (aggregate to distinct values first). Meant for few, possibly huge
-    groups, such as one per model and split, or the whole table (``keys=[]``).
+    groups, such as one per model and split, or the whole table (``keys=[]``),
+    which is run as a single group of a constant key: bucket bounds then come
+    from the same grouped sketch and join as for any other group.
     """
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if not keys:
+        whole = running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order_col, sum_cols, rows_per_bucket)
+        return whole.drop("_all")
+    largest, groups = df.groupBy(*keys).count().agg(F.max("count"), F.count("*")).first()
+    largest = largest or 0
     buckets = min(max(1, math.ceil(largest / rows_per_bucket)), MAX_BUCKETS)
     cums = [f"cum_{c}" for c in sum_cols]
     if buckets == 1:
@@ -34,13 +48,9 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: lis
     probs = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 10 * buckets)
     value = F.col(order_col)
-    if keys:
-        # one row of at most MAX_BUCKETS bounds per group; callers pass few groups
-        bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
-        bucketed = df.join(F.broadcast(bounds), keys)
-    else:
-        cut = df.agg(F.percentile_approx(order_col, probs, accuracy)).first()[0]
-        bucketed = df.withColumn("_bounds", F.array(*[F.lit(v) for v in cut]))
+    # one row of at most MAX_BUCKETS bounds per group
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
+    bucketed = df.join(broadcast_if_small(bounds, groups * buckets), keys)
     bucketed = bucketed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < value))).drop("_bounds")
     totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +58,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: lis
         F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
     within = Window.partitionBy(*keys, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.select("*", *[F.sum(c).over(within).alias(f"_loc_{c}") for c in sum_cols])
-    joined = local.join(F.broadcast(offsets), [*keys, "_bucket"])
+    joined = local.join(broadcast_if_small(offsets, groups * buckets), [*keys, "_bucket"])
     return joined.select(*df.columns, *[
         (F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(n) for c, n in zip(sum_cols, cums)])
 
@@ -91,19 +101,22 @@ def exact_medians(df: DataFrame, keys: list[str], value: str, alias: str = "medi
 
     Groups up to ``hot_rows`` rows use Spark's ``median``, whose buffer holds
     the group's values in one task. Larger groups, at most rows / hot_rows of
-    them (so their key list is safe to broadcast), are solved by selection:
+    them, are solved by selection:
     values are bucketed by global value-range bounds, bucket counts locate the
     bucket of each middle rank, and only those buckets are ordered, each in
     its own task. Nulls are ignored.
     """
     vals = df.select(*keys, value).where(F.col(value).isNotNull())
     sizes = vals.groupBy(*keys).agg(F.count("*").alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_rows).select(*keys)
-    small = (vals.join(F.broadcast(hot), keys, "left_anti")
+    hot = sizes.where(F.col("_n") > hot_rows).select(*keys).persist()
+    n_hot = hot.count()
+    if n_hot == 0:
+        hot.unpersist()
+        return vals.groupBy(*keys).agg(F.median(value).alias(alias))
+    hot_keys = broadcast_if_small(hot, n_hot)
+    small = (vals.join(hot_keys, keys, "left_anti")
              .groupBy(*keys).agg(F.median(value).alias(alias)))
-    big_vals = vals.join(F.broadcast(hot), keys, "left_semi")
-    if big_vals.isEmpty():
-        return small
+    big_vals = vals.join(hot_keys, keys, "left_semi")
     probs = [i / buckets for i in range(1, buckets)]
     cut = big_vals.agg(F.percentile_approx(value, probs, 10 * buckets)).first()[0]
     v = F.col(value)

@@ -252,7 +252,9 @@ def test_published_test_metrics_from_counts(spark):
     assert (round(m.precision, 4), round(m.recall, 4), round(m.f1, 4), round(m.f2, 4)) == (0.8123, 0.8147, 0.8135, 0.8143)
 
 
-def test_running_totals_across_buckets(spark):
+@pytest.mark.parametrize("broadcast_rows", [ordering.BROADCAST_ROWS, 0])
+def test_running_totals_across_buckets(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(ordering, "BROADCAST_ROWS", broadcast_rows)
     df = spark.createDataFrame([(g, v, 1) for g in ("a", "b") for v in range(500)], "g string, v long, one int")
     out = ordering.running_totals(df, ["g"], "v", ["one"], rows_per_bucket=37)
     assert all(r.cum_one == r.v + 1 for r in out.collect())
@@ -283,8 +285,10 @@ def test_weighted_resample_share(spark):
     assert again == draws.orderBy("draw").collect()
 
 
-def test_exact_medians_hot_and_small_groups(spark):
+@pytest.mark.parametrize("broadcast_rows", [ordering.BROADCAST_ROWS, 0])
+def test_exact_medians_hot_and_small_groups(spark, monkeypatch, broadcast_rows):
     import random
+    monkeypatch.setattr(ordering, "BROADCAST_ROWS", broadcast_rows)
     rnd = random.Random(5)
     rows = [("hot", float(rnd.randint(-50, 500))) for _ in range(3001)] + [("hot2", float(x)) for x in range(1000)]
     rows += [("small", 1.0), ("small", 4.0), ("single", 7.0), ("nulls", None), ("nulls", 2.0)]
