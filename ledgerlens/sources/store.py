@@ -1,11 +1,20 @@
-"""A versioned Parquet store of the latest version of every payment.
+"""Versioned Parquet stores: whole-table versions, and the payment store that rewrites only touched dates.
 
 Plain Parquet cannot be rewritten in place while it is being read, so every
-merge writes a complete new version folder ``version=N`` below the table root
-and readers take the highest committed version. A version folder is written
-with overwrite semantics, so retrying the merge of a batch reproduces the same
+change writes a new version folder ``version=N`` below the table root and
+readers take the highest committed version. A version folder is written with
+overwrite semantics, so retrying the write of a batch reproduces the same
 version instead of adding another, which makes replays idempotent.
 
+Small derived tables (daily counts, alerts) are rewritten whole per version
+(``write_version``). The payment store is partitioned by payment date and a
+version holds only the dates it rewrote: merging a batch rewrites the dates
+of the batch's rows and the dates where older versions of the batch's
+payments lie, nothing else. A small manifest per version names, for every
+date, the version folder holding it; a version counts as committed once its
+manifest is complete. A batch of today's payments with a few late
+corrections therefore rewrites a few dates, not the whole history.
+
 The store keeps the latest row of *every* txn_id, including those whose
 latest version is incomplete. Current payments are the complete ones and the
 quarantine is the rest, so an older valid row arriving late can never revive a
@@ -17,10 +26,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.schema import INGESTED_AT, PAYMENT_COLUMNS, PAYMENT_SCHEMA, TXN_ID
+from ledgerlens.schema import DATE, INGESTED_AT, PAYMENT_COLUMNS, PAYMENT_SCHEMA, TXN_ID
 from ledgerlens.sources.payments import is_complete, latest_versions, missing_fields
 
 VERSION_PREFIX = "version="
+# Partition column of the payment store: the payment date.
+PART = "_date"
+# Folder name Spark gives the partition of a null value.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+MANIFEST = "_manifest"
 
 
 def filesystem(spark: SparkSession, root: str):
@@ -30,8 +44,8 @@ def filesystem(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers whose write finished (their ``_SUCCESS`` marker exists)."""
+def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Version numbers whose write finished (the ``marker`` file below the version exists)."""
     fs, path = filesystem(spark, root)
     if not fs.exists(path):
         return []
@@ -40,8 +54,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 versions.append(int(name[len(VERSION_PREFIX):]))
     return sorted(versions)
 
@@ -50,12 +63,40 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:08d}"
 
 
-def read_latest_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Latest row of every txn_id in the newest committed version (empty if none)."""
-    versions = committed_versions(spark, root)
+def part_name(day) -> str:
+    """The partition folder of a payment date (a ``datetime.date`` or None)."""
+    return f"{PART}={NULL_PART if day is None else day.isoformat()}"
+
+
+def read_manifest(spark: SparkSession, root: str, version: int) -> dict[str, int]:
+    """Partition folder -> version holding it. One entry per payment date, so it stays small."""
+    rows = spark.read.schema("part string, version int").json(f"{version_path(root, version)}/{MANIFEST}")
+    return {r.part: r.version for r in rows.collect()}
+
+
+def _read_parts(spark: SparkSession, root: str, manifest: dict[str, int]) -> DataFrame:
+    paths = [f"{version_path(root, v)}/{p}" for p, v in sorted(manifest.items())]
+    if not paths:
+        return spark.createDataFrame([], PAYMENT_SCHEMA)
+    return spark.read.schema(PAYMENT_SCHEMA).parquet(*paths)
+
+
+def store_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions of the payment store: those whose manifest write finished."""
+    return committed_versions(spark, root, f"{MANIFEST}/_SUCCESS")
+
+
+def read_latest_rows(spark: SparkSession, root: str, below: int | None = None) -> DataFrame:
+    """Latest row of every txn_id in the newest committed version (below ``below`` if given)."""
+    versions = [v for v in store_versions(spark, root) if below is None or v < below]
     if not versions:
         return spark.createDataFrame([], PAYMENT_SCHEMA)
-    return spark.read.schema(PAYMENT_SCHEMA).parquet(version_path(root, versions[-1]))
+    return _read_parts(spark, root, read_manifest(spark, root, versions[-1]))
+
+
+def read_version_rows(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """Every row of one committed version of the payment store."""
+    return _read_parts(spark, root, read_manifest(spark, root, version))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +110,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, root: str, version: int, files_per_version: int | None = None) -> str:
-    """Write one complete version of the store; overwriting makes retries safe."""
+    """Write one complete version of a derived table; overwriting makes retries safe."""
     out = version_path(root, version)
     if files_per_version:
         df = df.repartition(files_per_version, TXN_ID)
@@ -77,6 +118,27 @@ def write_version(df: DataFrame, root: str, version: int, files_per_version: int
     return out
 
 
+def _write_parts(spark: SparkSession, rows: DataFrame, root: str, version: int,
+                 base: dict[str, int], touched: set[str]) -> None:
+    """Write ``rows`` as the touched dates of ``version``, then its manifest.
+
+    Rows are range-partitioned on (date, txn_id) before the write, so each
+    task writes files of one or two dates and a busy date is spread over
+    several tasks. Dates in ``touched`` that end up without rows drop out of
+    the manifest.
+    """
+    out = version_path(root, version)
+    (rows.withColumn(PART, F.col(DATE)).repartitionByRange(PART, TXN_ID)
+     .write.mode("overwrite").partitionBy(PART).parquet(out))
+    fs, path = filesystem(spark, out)
+    written = {s.getPath().getName() for s in fs.listStatus(path)
+               if s.isDirectory() and s.getPath().getName().startswith(f"{PART}=")}
+    manifest = {p: v for p, v in base.items() if p not in touched}
+    manifest.update({p: version for p in written})
+    (spark.createDataFrame(sorted(manifest.items()), "part string, version int").coalesce(1)
+     .write.mode("overwrite").json(f"{out}/{MANIFEST}"))
+
+
 def merge_batch(stored_latest: DataFrame, batch: DataFrame) -> DataFrame:
     """Latest version per txn_id over the stored rows and a new batch of raw rows."""
     both = stored_latest.select(*PAYMENT_COLUMNS).unionByName(batch.select(*PAYMENT_COLUMNS))
@@ -87,24 +149,34 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame,
                  version: int | None = None) -> int:
     """Merge ``batch`` into the store at ``root`` and commit it as a new version.
 
+    Only the touched dates are read and rewritten: the dates of the batch's
+    rows and the dates holding the stored versions of its payments (found by
+    a semi-join on txn_id that reads two columns of the store). Both date
+    lists are collected, at most one entry per calendar date.
+
     ``version`` pins the number of the version to write (a stream passes its
     batch id so that a replayed micro-batch rewrites the same version);
     by default it is one past the newest committed version. Returns the
     version written.
     """
-    versions = committed_versions(spark, root)
+    versions = store_versions(spark, root)
     if version is None:
         version = (versions[-1] + 1) if versions else 1
-    base = [v for v in versions if v < version]
-    stored = (spark.read.schema(PAYMENT_SCHEMA).parquet(version_path(root, base[-1]))
-              if base else spark.createDataFrame([], PAYMENT_SCHEMA))
-    write_version(merge_batch(stored, batch), root, version)
+    below = [v for v in versions if v < version]
+    base = read_manifest(spark, root, below[-1]) if below else {}
+    batch = batch.select(*PAYMENT_COLUMNS)
+    stored = _read_parts(spark, root, base)
+    moved = stored.join(batch.select(TXN_ID).distinct(), TXN_ID, "left_semi").select(DATE)
+    days = moved.unionByName(batch.select(DATE)).distinct().collect()
+    touched = {part_name(r[0]) for r in days}
+    stored_touched = _read_parts(spark, root, {p: v for p, v in base.items() if p in touched})
+    _write_parts(spark, merge_batch(stored_touched, batch), root, version, base, touched)
     return version
 
 
 def ingest(spark: SparkSession, raw: DataFrame, root: str) -> int:
     """Build the store from scratch out of a full raw feed (version 1)."""
-    write_version(latest_versions(raw.select(*PAYMENT_COLUMNS)), root, 1)
+    _write_parts(spark, latest_versions(raw.select(*PAYMENT_COLUMNS)), root, 1, {}, set())
     return 1
 
 

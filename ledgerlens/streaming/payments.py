@@ -71,12 +71,11 @@ def run_payment_stream(spark: SparkSession, landing_dir: str, store_root: str, c
         version = batch_id + 1
         batch = batch.select(*PAYMENT_COLUMNS).persist()
         try:
-            base = _versioned(spark, store_root, version, PAYMENT_SCHEMA)
+            base = store.read_latest_rows(spark, store_root, below=version)
             touched = batch.select(TXN_ID).distinct()
             before = base.join(touched, TXN_ID, "left_semi")
             store.upsert_batch(spark, store_root, batch, version=version)
-            after = (spark.read.schema(PAYMENT_SCHEMA).parquet(store.version_path(store_root, version))
-                     .join(touched, TXN_ID, "left_semi"))
+            after = store.read_version_rows(spark, store_root, version).join(touched, TXN_ID, "left_semi")
             for hook in hooks:
                 hook(spark, before, after, batch, batch_id)
         finally:
