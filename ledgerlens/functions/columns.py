@@ -72,6 +72,17 @@ def safe_ratio(num, den, default: float = 0.0, positive_only: bool = False) -> C
     return F.when(bad, F.lit(default)).otherwise(n / d)
 
 
+def exact_sum(c) -> Column:
+    """Sum of a double column added up in decimal and rounded once to double.
+
+    Float addition depends on the order in which rows meet, which changes
+    with partitioning and task timing; a decimal sum does not, so the figure
+    is the same on every run and cluster size. Values are kept to 10 decimal
+    places and sums up to 10^28.
+    """
+    return F.sum(_col(c).cast("decimal(38,10)")).cast("double")
+
+
 def log1p_or_null(c) -> Column:
     """ln(1 + x); null when x <= -1 (where the logarithm is undefined)."""
     x = _col(c).cast("double")

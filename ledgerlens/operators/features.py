@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
-    cross_border, currency_mismatch, flag, high_risk, safe_ratio, time_part, valid_time_text,
+    cross_border, currency_mismatch, exact_sum, flag, high_risk, safe_ratio, time_part, valid_time_text,
     weekday_monday0, weekday_monday1,
 )
 from ledgerlens.operators.ordering import asof_match
@@ -119,8 +119,8 @@ def add_monthly_flows(df: DataFrame) -> DataFrame:
     """Receiver inflow and sender outflow in the calendar month, and inflow / outflow."""
     month = F.trunc(DATE, "month")
     keyed = df.withColumn("_month", month)
-    inflow = keyed.groupBy(RECEIVER, "_month").agg(F.sum(AMOUNT).alias("monthly_receive"))
-    outflow = keyed.groupBy(SENDER, "_month").agg(F.sum(AMOUNT).alias("monthly_send"))
+    inflow = keyed.groupBy(RECEIVER, "_month").agg(exact_sum(AMOUNT).alias("monthly_receive"))
+    outflow = keyed.groupBy(SENDER, "_month").agg(exact_sum(AMOUNT).alias("monthly_send"))
     out = keyed.join(inflow, [RECEIVER, "_month"], "left").join(outflow, [SENDER, "_month"], "left")
     return out.withColumn("sent_to_received_ratio_monthly",
                           safe_ratio("monthly_receive", "monthly_send")).drop("_month")
@@ -202,7 +202,7 @@ def receiver_day_features(df: DataFrame) -> DataFrame:
     daily = keyed.groupBy(RECEIVER, DATE).agg(F.count("*").alias("daily_receiver_transaction"),
                                               F.first("_week").alias("_week"), F.first("_month").alias("_month"))
     weekly = keyed.groupBy(RECEIVER, "_week").agg(F.count("*").alias("weekly_receiver_transaction"))
-    monthly = keyed.groupBy(RECEIVER, "_month").agg(F.sum(AMOUNT).alias("monthly_receive"))
+    monthly = keyed.groupBy(RECEIVER, "_month").agg(exact_sum(AMOUNT).alias("monthly_receive"))
     return (daily.join(recv, [RECEIVER, DATE]).join(weekly, [RECEIVER, "_week"]).join(monthly, [RECEIVER, "_month"])
             .drop("_week", "_month"))
 
@@ -218,7 +218,7 @@ def sender_day_features(df: DataFrame, month_counts: DataFrame | None = None) ->
     daily = keyed.groupBy(SENDER, DATE).agg(F.count("*").alias("daily_sender_transaction"),
                                             F.first("_week").alias("_week"), F.first("_month").alias("_month"))
     weekly = keyed.groupBy(SENDER, "_week").agg(F.count("*").alias("weekly_sender_transaction"))
-    monthly = keyed.groupBy(SENDER, "_month").agg(F.sum(AMOUNT).alias("monthly_send"))
+    monthly = keyed.groupBy(SENDER, "_month").agg(exact_sum(AMOUNT).alias("monthly_send"))
     if month_counts is not None:
         monthly = monthly.join(month_counts, ["_month", SENDER], "left")
     spread = keyed.groupBy(SENDER).agg(F.coalesce(F.stddev_samp(AMOUNT), F.lit(0.0)).alias("amount_dispersion_std"))

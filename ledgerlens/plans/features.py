@@ -112,8 +112,8 @@ MONTHLY_FLOW_FEATURES_SQL = with_current("""
 m AS (SELECT *, date_trunc('month', Date) AS mo FROM current_payments),
 f AS (
   SELECT txn_id,
-    sum(Amount) OVER (PARTITION BY Receiver_account, mo) AS monthly_receive,
-    sum(Amount) OVER (PARTITION BY Sender_account, mo) AS monthly_send
+    sum(Amount::DECIMAL(38, 10)) OVER (PARTITION BY Receiver_account, mo)::DOUBLE AS monthly_receive,
+    sum(Amount::DECIMAL(38, 10)) OVER (PARTITION BY Sender_account, mo)::DOUBLE AS monthly_send
   FROM m)""") + """
 SELECT txn_id, monthly_receive, monthly_send,
        CASE WHEN monthly_send = 0 THEN 0.0 ELSE monthly_receive / monthly_send END AS sent_to_received_ratio_monthly
