@@ -353,3 +353,27 @@ def test_scores_and_metrics_round_trip(spark, tmp_path):
     back = evaluation.read_scores(spark, path)
     assert sorted(back.collect()) == sorted(scores.select(*back.columns).collect())
     assert [r.txn_id for r in evaluation.read_scores(spark, path, model="m", split="test").collect()] == [1]
+
+
+@pytest.mark.parametrize("broadcast_rows", [ordering.BROADCAST_ROWS, 0])
+def test_tabular_encoder_codes(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(ordering, "BROADCAST_ROWS", broadcast_rows)
+    train = spark.createDataFrame([(1, "b", 10, 5, 1.0), (2, "a", 2, 6, 3.0), (3, None, 2, 7, 5.0)],
+                                  "id long, ccy string, hour int, acct long, amt double")
+    rows = spark.createDataFrame([(1, "b", 10, 5, 1.0), (4, "z", 3, 8, None), (5, None, None, None, 3.0)],
+                                 "id long, ccy string, hour int, acct long, amt double")
+    enc = encoding.TabularEncoder.fit(train, {"acct": 16}, ["ccy", "hour"], ["amt"])
+    got = {r.id: (r.cat, r.num) for r in enc.transform(rows).collect()}
+    # codes rank values as text with 'UNK' among them: ccy None < UNK < a < b; hour 10 < 2 < UNK
+    ccy = {"None": 0, "UNK": 1, "a": 2, "b": 3}
+    hour = {"10": 0, "2": 1, "UNK": 2}
+    buckets = enc.hashed["acct"]
+    sd = (8 / 3) ** 0.5
+    expected = {
+        1: ([int(hashlib.md5(b"5").hexdigest(), 16) % buckets, ccy["b"], hour["10"]], [(1.0 - 3.0) / sd]),
+        4: ([int(hashlib.md5(b"8").hexdigest(), 16) % buckets, ccy["UNK"], hour["UNK"]], [0.0]),
+        5: ([0, ccy["None"], hour["UNK"]], [0.0]),
+    }
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in expected.items()}
+    for k, (_, num) in expected.items():
+        assert got[k][1] == pytest.approx(num)
