@@ -122,13 +122,14 @@ def _write_parts(spark: SparkSession, rows: DataFrame, root: str, version: int,
                  base: dict[str, int], touched: set[str]) -> None:
     """Write ``rows`` as the touched dates of ``version``, then its manifest.
 
-    Rows are range-partitioned on (date, txn_id) before the write, so each
-    task writes files of one or two dates and a busy date is spread over
-    several tasks. Dates in ``touched`` that end up without rows drop out of
-    the manifest.
+    Rows are rebalanced on the date before the write: adaptive execution
+    splits a busy date into tasks of the advisory partition size and merges
+    quiet dates, so each task writes files of few dates and no task holds a
+    hot date whole. Dates in ``touched`` that end up without rows drop out
+    of the manifest.
     """
     out = version_path(root, version)
-    (rows.withColumn(PART, F.col(DATE)).repartitionByRange(PART, TXN_ID)
+    (rows.withColumn(PART, F.col(DATE)).hint("rebalance", PART)
      .write.mode("overwrite").partitionBy(PART).parquet(out))
     fs, path = filesystem(spark, out)
     written = {s.getPath().getName() for s in fs.listStatus(path)
