@@ -211,8 +211,9 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     link when their distinct n-grams overlap by ``percent`` of their union.
 
     Returns one row per input row: the id column, ``row`` (the hash that tells
-    the row apart), ``n_ngrams`` and ``component_id``, the smallest id of the
-    component, which is the row's own id if it has no links. Rows equal in id and
+    the row apart), ``n_ngrams``, ``component_id``, the smallest id of the
+    component, which is the row's own id if it has no links, and ``first``,
+    whether the row stands for its component. Rows equal in id and
     text are one document and get equal results; rows that share only the id are
     told apart. Null ids are left out of the minimum. Other columns are ignored.
     """
@@ -231,10 +232,27 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
               .join(clusters, F.col("set") == F.col("node"), "left")
               .select("row", F.coalesce("component", "set").alias("component")))
     placed = checkpointed(rows.join(member, "row", "left"))
-    lowest = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("lowest"))
+    lowest = placed.where("component is not null").groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("lowest"))
     return (placed.join(lowest, "component", "left")
             .select(F.col("id").alias(id_col), "row", F.col("n").alias("n_ngrams"),
-                    F.coalesce("lowest", "id").alias("component_id")))
+                    F.coalesce("lowest.id", "id").alias("component_id"),
+                    F.coalesce(F.col("lowest.row") == F.col("row"), F.lit(True)).alias("first")))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each component of :func:`ngram_jaccard_components`, the one with the smallest id.
+
+    Documents without words all stay. Of rows equal in id and text, one stays.
+    """
+    groups = ngram_jaccard_components(docs, id_col, text_col, **options)
+    kept = checkpointed(groups.where("first").groupBy(F.col("row").alias("_row")).agg(F.count("*").alias("_rows")))
+    marked = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    single = marked.join(kept.where("_rows = 1"), "_row", "left_semi").drop("_row")
+    repeated = kept.where("_rows > 1")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(marked.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row"))
 
 
 def _frequent_ngrams(spark: SparkSession, sized: DataFrame, documents: int) -> np.ndarray:

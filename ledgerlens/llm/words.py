@@ -59,9 +59,13 @@ def _power(base: np.uint64, length: int) -> np.ndarray:
     return known
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte spans ``data[start:end]``, which are in order and do not overlap."""
-    data = np.frombuffer(data.tobytes().translate(_LOWER), dtype=np.uint8)
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hashes of the byte spans ``data[start:end]``, which are in order and do not overlap.
+
+    ``fold`` makes A-Z count as a-z.
+    """
+    if fold:
+        data = np.frombuffer(data.tobytes().translate(_LOWER), dtype=np.uint8)
     out = np.empty(len(starts), dtype=np.uint64)
     word = 0
     while word < len(starts):
