@@ -22,10 +22,11 @@ other clusters, never pair by pair within.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -37,7 +38,9 @@ GROUPS = 16
 #: number of n-grams of a document are, which bounds the broadcast list.
 FREQUENT_SHARE = 1 / 500
 FREQUENT_SALTS = 256
-COUNTED_AT_ONCE = 4_000_000
+#: N-grams that a task holds before it passes them on, and those counted together later.
+COUNTED_AT_ONCE = 2_000_000
+BUCKET_NGRAMS = 1_000_000
 
 
 def _distinct_ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,21 +102,100 @@ def _sizes(size: int):
     return run
 
 
-def _ngram_rows(size: int, frequent: np.ndarray):
-    """One row per text and distinct n-gram; those in the sorted list ``frequent`` are marked."""
+def _packed(hashes: np.ndarray, texts: np.ndarray, buckets: int, rows: np.ndarray,
+            first_bucket: int) -> Iterator[pa.RecordBatch]:
+    """N-grams of some texts as one row per bucket of the hash range.
+
+    Sorted hashes lie close together, so that six bytes hold their differences;
+    where one is longer, the bucket keeps whole hashes.
+    """
+    order = np.argsort(hashes)
+    hashes, texts = hashes[order].view(np.uint64), texts[order].astype(np.uint32)
+    width = np.uint64((1 << 64) // buckets) if buckets > 1 else np.uint64((1 << 64) - 1)
+    bucket = np.minimum(hashes // width, np.uint64(buckets - 1)).astype(np.int64)
+    edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True]))) if len(bucket) else np.zeros(1, int)
+    numbers, own, first, steps, owners = [], [], [], [], []
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        part = hashes[start:end]
+        gaps = np.diff(part, prepend=part[:1])
+        far = int(gaps.max()) >> 48
+        packed = part.tobytes() if far else gaps.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+        used, index = np.unique(texts[start:end], return_inverse=True)
+        numbers.append(first_bucket + int(bucket[start]))
+        own.append(rows[used])
+        first.append(int(part.view(np.int64)[0]))
+        steps.append(packed)
+        owners.append(index.astype(np.uint16 if len(used) < 1 << 16 else np.uint32).tobytes())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(numbers, pa.int64()), pa.array(own, pa.list_(pa.int64())), pa.array(first, pa.int64()),
+         pa.array(steps, pa.binary()), pa.array(owners, pa.binary())], names=["bucket", "rows", "first", "steps", "owners"])
+
+
+def _unpacked(rows: np.ndarray, first: int, steps: bytes, owners: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and rows of one packed row."""
+    width = 2 if len(rows) < 1 << 16 else 4
+    owner = np.frombuffer(owners, dtype=f"u{width}")
+    if len(steps) == 8 * len(owner):
+        return np.frombuffer(steps, dtype=np.int64), rows[owner]
+    gaps = np.zeros((len(owner), 8), dtype=np.uint8)
+    gaps[:, :6] = np.frombuffer(steps, dtype=np.uint8).reshape(-1, 6)
+    return np.cumsum(gaps.view(np.uint64).reshape(-1), dtype=np.uint64).view(np.int64) + np.int64(first), rows[owner]
+
+
+def _packed_ngrams(size: int, frequent: np.ndarray, buckets: int):
+    """All distinct n-grams of each text, packed by bucket; those in the sorted list ``frequent`` in buckets of their own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, owners, rows, held, texts = [], [], [], 0, 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            hashes, text, row = np.concatenate(found), np.concatenate(owners), np.concatenate(rows)
+            often = np.zeros(len(hashes), dtype=bool)
+            if len(frequent):
+                often = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
+            yield from _packed(hashes[~often], text[~often], buckets, row, 0)
+            yield from _packed(hashes[often], text[often], 1, row, buckets + int(row[0]) % FREQUENT_SALTS)
+
         for batch in batches:
-            rows = batch["row"].to_numpy(zero_copy_only=False)
+            row = batch["row"].to_numpy()
             for words in iter_words(batch["text"], SPACED):
                 text, hashes = _distinct_ngrams(words, size)
-                n = np.bincount(text, minlength=len(words)).astype(np.int32)
-                at = np.searchsorted(frequent, hashes)
-                often = np.zeros(len(hashes), dtype=bool)
-                if len(frequent):
-                    often = frequent[np.minimum(at, len(frequent) - 1)] == hashes
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), pa.array(rows[words.first_text + text]), pa.array(np.where(often, -n[text], n[text]))],
-                    names=["ngram", "row", "n"])
+                found.append(hashes)
+                owners.append(text + texts)
+                rows.append(row[words.first_text:words.first_text + len(words)])
+                held, texts = held + len(hashes), texts + len(words)
+                if held >= COUNTED_AT_ONCE:
+                    yield from flush()
+                    found, owners, rows, held, texts = [], [], [], 0, 0
+        if texts:
+            yield from flush()
+    return run
+
+
+def _shared(buckets: int):
+    """Of a bucket, the n-grams found in several rows, with their number of rows."""
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, hashes, rows = key[0].as_py() >= buckets, [], []
+
+        def out(hashes: np.ndarray, rows: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(hashes), pa.array(texts.astype(np.int32))],
+                                              names=["row", "ngram", "texts"])
+
+        for batch in batches:
+            for own, first, steps, owners in zip(*(batch[n] for n in ("rows", "first", "steps", "owners"))):
+                part = _unpacked(own.values.to_numpy(), first.as_py(), steps.as_py(), owners.as_py())
+                if frequent:
+                    yield out(*part, np.full(len(part[0]), 2**31 - 1))
+                else:
+                    hashes.append(part[0])
+                    rows.append(part[1])
+        if hashes:
+            hashes, rows = np.concatenate(hashes), np.concatenate(rows)
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            edges = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1], [True])))
+            texts = np.repeat(np.diff(edges), np.diff(edges))
+            several = texts > 1
+            yield out(hashes[several], rows[order[several]], texts[several])
     return run
 
 
@@ -122,19 +204,12 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * F.lit(percent) / F.lit(100))
 
 
-def _candidates(ngrams: DataFrame, percent: int) -> DataFrame:
-    """Sets that share enough n-grams to have a partner: n, shared n-grams, entry keys, group counts."""
-    salt = F.when(F.col("n") < 0, F.pmod("row", F.lit(FREQUENT_SALTS))).otherwise(F.lit(0))
-    shared = (
-        ngrams.withColumn("salt", salt)
-        .withColumn("texts", F.count("*").over(Window.partitionBy("ngram", "salt")))
-        .where("texts > 1 or n < 0")
-        .select("row", F.abs("n").alias("n"),
-                F.struct(F.when(F.col("n") < 0, F.lit(2**31 - 1)).otherwise(F.col("texts")).cast("int").alias("texts"),
-                         "ngram").alias("entry"))
-    )
+def _candidates(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Sets that share enough n-grams to have a partner: n, shared n-grams, entry keys."""
     sets = (
-        shared.groupBy("row").agg(F.first("n").alias("n"), F.sort_array(F.collect_set("entry")).alias("entries"))
+        shared.repartition("row").groupBy("row").agg(
+            F.sort_array(F.collect_set(F.struct("texts", "ngram"))).alias("entries"))
+        .join(sizes, "row")
         .withColumn("ngrams", F.col("entries.ngram"))
         .withColumn("spare", F.size("ngrams") - _needed(F.col("n"), percent))
         .where("spare >= 0")
@@ -222,9 +297,13 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                         F.col(text_col).alias("text"))
     sized = stored(texts.mapInArrow(_sizes(size), "id long, row long, n int, ngram long, texts long"), "ngram-sizes")
     rows = sized.where("n is not null").select("id", "row", "n")
-    frequent = _frequent_ngrams(spark, sized, rows.count())
-    ngrams = texts.mapInArrow(_ngram_rows(size, frequent), "ngram long, row long, n int")
-    found = stored(_candidates(ngrams, percent), "ngram-sets")
+    totals = rows.agg(F.count("*").alias("texts"), F.sum("n").alias("ngrams")).first()
+    frequent = _frequent_ngrams(spark, sized, totals["texts"])
+    buckets = max(1, ceil((totals["ngrams"] or 0) / BUCKET_NGRAMS))
+    packed = texts.mapInArrow(_packed_ngrams(size, frequent, buckets),
+                              "bucket long, rows array<long>, first long, steps binary, owners binary")
+    shared = packed.groupBy("bucket").applyInArrow(_shared(buckets), "row long, ngram long, texts int")
+    found = stored(_candidates(shared, rows.select("row", "n").distinct(), percent), "ngram-sets")
     distinct_sets = found.groupBy("set").agg(F.min(F.struct("n", "ngrams", "keys")).alias("s")).select("set", "s.*")
     sets = stored(_with_counts(distinct_sets), "ngram-points")
     clusters = connected_components(_cluster_links(sets, percent))
