@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.schema import CROSS_BORDER_TYPE, HIGH_RISK_LOCATIONS
 
 # A clock time HH:mm:ss with hour 00-23 and minute and second 00-59.
-VALID_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+VALID_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c) -> Column:
@@ -21,7 +21,7 @@ def _col(c) -> Column:
 
 def trim_blank(c) -> Column:
     """Remove leading and trailing spaces and tabs (Spark's ``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+\z", "")
 
 
 def valid_time_text(c) -> Column:

@@ -26,7 +26,7 @@ from ledgerlens.operators import metrics as M
 from ledgerlens.operators import splits as S
 from ledgerlens.plans.graph import Snapshots
 from ledgerlens.plans.training_data import encoded_inputs
-from ledgerlens.schema import INGESTED_AT, LABEL, RECEIVER, SENDER, TXN_ID
+from ledgerlens.schema import LABEL, RECEIVER, SENDER, TXN_ID
 from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources.payments import load_current_payments, raw_payments
 from ledgerlens.sources.store import filesystem
@@ -40,9 +40,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_key(spark: SparkSession, tables_dir: str) -> str:
-    """Identifies the payments table: its path, row count and latest ingest time."""
-    n, last = raw_payments(spark, tables_dir).agg(F.count("*"), F.max(INGESTED_AT)).first()
-    return hashlib.sha1(f"{tables_dir}|{n}|{last}".encode()).hexdigest()[:16]
+    """Identifies the payments table by its path, row count and content."""
+    n, content = raw_payments(spark, tables_dir).agg(
+        F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{tables_dir}|{n}|{content}".encode()).hexdigest()[:16]
 
 
 def tree_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,13 +52,14 @@ def tree_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.add_date_split(TR.tree_feature_table(load_current_payments(spark, tables_dir))).checkpoint()
 
 
-def tree_model_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, f"models/gbt-{input_key(spark, tables_dir)}", unique=False)
+def tree_model_path(spark: SparkSession, tables_dir: str, params: TR.TreeParams = TR.TreeParams()) -> str:
+    settings = hashlib.sha1(repr(params).encode()).hexdigest()[:8]
+    return work_path(spark, f"models/gbt-{input_key(spark, tables_dir)}-{settings}", unique=False)
 
 
 def saved_tree_model(spark: SparkSession, tables_dir: str, params: TR.TreeParams = TR.TreeParams()) -> PipelineModel:
     """The boosted-tree model fitted on train plus validation rows; fitted and saved on first use."""
-    path = tree_model_path(spark, tables_dir)
+    path = tree_model_path(spark, tables_dir, params)
     if _exists(spark, f"{path}/metadata/_SUCCESS"):
         return PipelineModel.load(path)
     table = tree_training_table(spark, tables_dir)
@@ -248,26 +250,26 @@ def train_edge_classifier(spark: SparkSession, tables_dir: str, max_iter: int =
     return spark.read.parquet(f"{out}/scores")
 
 
-# Payments explained per run: enough for stable importance ranks, small enough to broadcast.
+#: Test payments explained for the reports on features; reason codes cover all of them.
 EXPLAIN_SAMPLE = 100_000
 
 
-def tree_explanations(spark: SparkSession, tables_dir: str, n: int = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
-    """Shapley contributions of each tree feature to the saved model's log-odds, for a sample of test payments."""
-    model = saved_tree_model(spark, tables_dir)
-    table = tree_training_table(spark, tables_dir).where(F.col("split") == "test")
-    sample = S.sample_rows(table, n, seed)
-    return explain.explain_sample(spark, tree_model_path(spark, tables_dir), model, sample)
-
-
-def explained(spark: SparkSession, tables_dir: str, n: int = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
-    """Tree explanations stored once per input table and sample, so the reports below share them."""
-    out = work_path(spark, f"explanations/{input_key(spark, tables_dir)}-{n}-{seed}", unique=False)
+def explained(spark: SparkSession, tables_dir: str, n: int | None = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
+    """Explanations of the saved model for ``n`` test payments, or all of them; stored once per input, model and sample."""
+    out = f"{tree_model_path(spark, tables_dir)}-explained-{n or 'all'}-{seed}"
     if not _exists(spark, f"{out}/_SUCCESS"):
-        tree_explanations(spark, tables_dir, n, seed).write.mode("overwrite").parquet(out)
+        model = saved_tree_model(spark, tables_dir)
+        table = tree_training_table(spark, tables_dir).where(F.col("split") == "test")
+        payments = table if n is None or table.count() <= n else S.sample_rows(table, n, seed)
+        explain.explain_payments(spark, tree_model_path(spark, tables_dir), model, payments).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def tree_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shapley contributions of each tree feature to the saved model's log-odds, for a sample of test payments."""
+    return explained(spark, tables_dir)
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree features ranked by mean absolute contribution over the explained payments."""
     return explain.importance(explained(spark, tables_dir))
@@ -280,4 +282,4 @@ def feature_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per explained payment, its features ordered by contribution towards an alert."""
-    return explain.reasons(explained(spark, tables_dir))
+    return explain.reasons(explained(spark, tables_dir, None))

@@ -237,7 +237,7 @@ def window_features(df: DataFrame, specs: list[dict]) -> DataFrame:
     * ``rolling``: ``name``, ``account`` (column counted for), ``counterparty``,
       ``period`` days (default 30), ``stride`` days (default 1: a window per
       day, matched exactly; larger strides match the first window starting
-      on or after the payment date), ``direction`` ``forward`` or ``trailing``.
+      on or after the payment date), ``direction`` ``forward`` or, with stride 1, ``trailing``.
     * ``monthly``: calendar-month inflow and outflow (``add_monthly_flows``).
     * ``pair``: payments of the directed pair on the day (``add_daily_pair_count``).
     """
@@ -257,6 +257,8 @@ def window_features(df: DataFrame, specs: list[dict]) -> DataFrame:
                 lo, hi = (0, period) if spec.get("direction", "forward") == "forward" else (-period, 0)
                 counts = distinct_counts_in_ranges(df, account, other, DATE, {name: (lo, hi)})
                 df = df.join(counts, [account, DATE], "left")
+            elif spec.get("direction", "forward") != "forward":
+                raise ValueError(f"window feature {name!r}: windows with a stride above 1 only look forward")
             else:
                 df = add_strided_fan_in(df, period, stride, None, account, other, name).drop("matched_window_start")
     return df

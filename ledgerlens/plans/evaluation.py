@@ -13,6 +13,7 @@ from ledgerlens.operators import metrics as M
 from ledgerlens.operators.splits import add_date_split
 from ledgerlens.plans.reference_sql import SPLIT_CTE, with_current
 from ledgerlens.schema import LABEL, TXN_ID
+from ledgerlens.session import work_path
 from ledgerlens.sources.payments import latest_versions, load_current_payments, read_table
 
 KEYS = ["model", "split"]
@@ -249,13 +250,13 @@ def evaluation_report(scored: DataFrame) -> DataFrame:
 
 
 def evaluate_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metrics of each model on validation and test at its validation-chosen F2 threshold."""
-    return evaluation_report(scored_payments(spark, tables_dir))
+    """Metrics of each model on validation and test at its validation-chosen F2 threshold, stored as JSON records."""
+    return read_evaluation(spark, write_evaluation(spark, tables_dir, work_path(spark, "evaluation")))
 
 
 def write_evaluation(spark: SparkSession, tables_dir: str, out_path: str) -> str:
     """Store the evaluation records as JSON lines (one small file)."""
-    evaluate_splits(spark, tables_dir).coalesce(1).write.mode("overwrite").json(out_path)
+    evaluation_report(scored_payments(spark, tables_dir)).coalesce(1).write.mode("overwrite").json(out_path)
     return out_path
 
 

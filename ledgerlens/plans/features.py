@@ -16,6 +16,7 @@ from ledgerlens.plans.reference_sql import VALID_TIME_SQL, with_current
 from ledgerlens.schema import (
     AMOUNT, DATE, LABEL, PAYMENT_COLUMNS, RECEIVER, SENDER, TXN_ID, TYPOLOGY,
 )
+from ledgerlens.session import work_path
 from ledgerlens.sources.payments import load_current_payments
 
 
@@ -298,14 +299,10 @@ def feature_table(payments: DataFrame, max_cycle_length: int | None = None) -> D
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full per-payment feature table of the current payments."""
-    return feature_table(current(spark, tables_dir))
-
-
-def write_feature_table(spark: SparkSession, tables_dir: str, out_path: str) -> str:
-    """Build the feature table and store it as Parquet at ``out_path``."""
-    build_feature_table(spark, tables_dir).write.mode("overwrite").parquet(out_path)
-    return out_path
+    """Store the full per-payment feature table of the current payments; return it as stored."""
+    path = work_path(spark, "feature_table")
+    feature_table(current(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def rapid_pass_through(spark: SparkSession, tables_dir: str, days: int = 1, tolerance: float = 0.1) -> DataFrame:

@@ -6,18 +6,13 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerlens.session import build_session
 
-TABLES = ("payments", "model_scores", "training_history")
-
 
 def data_dir(scale: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -41,43 +36,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con
-
-
-def normalize(value):
-    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
-        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if hasattr(value, "as_tuple") and hasattr(value, "quantize"):
-        value = float(value)
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
-    return value
-
-
-def normalized_rows(rows) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
-
-
-def assert_same_rows(spark_df, sql: str, tables_dir: str):
-    """The DataFrame and the DuckDB query return the same columns and rows (any order)."""
-    con = duck(tables_dir)
-    rel = con.sql(sql)
-    expected = normalized_rows(rel.fetchall())
-    actual = normalized_rows(spark_df.collect())
-    assert spark_df.columns == list(rel.columns)
-    assert len(actual) == len(expected)
-    mismatches = [(a, e) for a, e in zip(actual, expected) if a != e]
-    assert not mismatches, mismatches[:5]

@@ -377,3 +377,18 @@ def test_tabular_encoder_codes(spark, monkeypatch, broadcast_rows):
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in expected.items()}
     for k, (_, num) in expected.items():
         assert got[k][1] == pytest.approx(num)
+
+
+def test_time_with_a_trailing_newline_is_not_valid(spark):
+    from ledgerlens.functions.columns import valid_time_text
+
+    rows = spark.createDataFrame([("12:00:00",), (" 12:00:00 ",), ("12:00:00\n",)], "Time string")
+    assert [r[0] for r in rows.select(valid_time_text("Time")).collect()] == ["12:00:00", "12:00:00", None]
+
+
+def test_trailing_windows_with_a_stride_are_refused(spark):
+    from ledgerlens.operators.features import window_features
+
+    spec = {"kind": "rolling", "name": "fan", "stride": 7, "direction": "trailing"}
+    with pytest.raises(ValueError, match="only look forward"):
+        window_features(spark.createDataFrame([], "txn_id long"), [spec])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 from ledgerlens.plans import evaluation, features, graph, history, ingest, profiling, training_data
 
 MODULES = [profiling, features, evaluation, graph, history, training_data, ingest]

@@ -27,7 +27,7 @@ def test_sample_csv_discarded_over_cap(spark, sf0001, tmp_path):
 def test_training_splits_round_trip(spark, sf0001, tmp_path):
     path = training_data.write_training_splits(spark, sf0001, str(tmp_path / "splits"))
     test_rows = training_data.read_training_splits(spark, path, "test")
-    expected = training_data.export_training_splits(spark, sf0001).where("split = 'test'")
+    expected = training_data.training_splits(spark, sf0001).where("split = 'test'")
     assert same(test_rows.select(*sorted(expected.columns)), expected.select(*sorted(expected.columns)))
 
 
