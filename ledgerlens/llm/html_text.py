@@ -30,6 +30,8 @@ from .stored import checkpointed
 SAMPLE = 400
 PAGES_AT_ONCE = 200
 _MOVABLE = re.compile(r"<(nav|aside|footer|form|div class=\"ad\")[^>]*>.*?</(?:nav|aside|footer|form|div)>", re.S | re.I)
+_PARAGRAPH = re.compile(r"<p\b[^>]*>.*?</p\s*>", re.S | re.I)
+_FRAMES = ('<div class="comments">{}</div>', "<aside>{}</aside>", '<section id="related">{}</section>')
 _MARKED = frozenset({"article", "main"})
 
 
@@ -50,8 +52,11 @@ def _labels(page: Page) -> np.ndarray:
 
 
 def _with_moved_furniture(source: str) -> str:
-    """The page with its furniture also placed after some paragraphs of its main text."""
+    """The page with its furniture, and with paragraphs framed as furniture, placed between those of its main text."""
     pieces = [m[0] for m in _MOVABLE.finditer(source)]
+    # page furniture can read like main text, as comments do
+    prose = _PARAGRAPH.findall(source)
+    pieces += [frame.format("".join(prose[first:first + 3])) for first, frame in enumerate(_FRAMES)]
     ends = [m.end() for m in re.finditer(r"</p\s*>", source, re.I)]
     for number, piece in enumerate(pieces):
         if ends:
