@@ -22,6 +22,10 @@ from .stored import checkpointed, stored
 
 #: Vectors of one table cell compared in a task at a time.
 BLOCK = 2048
+#: Entries of small cells that a task compares in one call.
+BUNDLE = 16_384
+#: What tells one comparison of two blocks from another.
+_PAIR = ["table", "cell", "first", "second"]
 
 
 def same_cell(distance: float, width: float) -> float:
@@ -95,44 +99,53 @@ def _rows(batch: pa.RecordBatch, rows: np.ndarray, vectors: pa.Array, keys: pa.A
 
 
 def _compare(cosine: float):
-    """Links within and between two blocks of a table cell, pairs met in an earlier table left out.
+    """Links within and between the blocks of each table cell, pairs met in an earlier table left out.
 
     Per vector: how many other rows it links with, and a vector that stands for its group here.
     """
-    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, first, second = key[0].as_py(), key[2].as_py(), key[3].as_py()
-        rows = pa.Table.from_batches(list(batches))
-        ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
-        copies = rows["copies"].to_numpy()
-        size = len(rows)
-        vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-        left = np.flatnonzero(block == first)
-        right = np.flatnonzero(block == second)
-        near = vectors[left] @ vectors[right].T >= cosine
-        near &= ids[left][:, None] != ids[right][None, :]
-        a, b = np.nonzero(near)
-        new = (keys[left[a], :table] != keys[right[b], :table]).all(axis=1)
-        links = np.zeros(size, dtype=np.int64)
-        np.add.at(links, left[a[new]], copies[right[b[new]]])
-        if first != second:
-            np.add.at(links, right[b[new]], copies[left[a[new]]])
-        group = np.arange(size)
-        a, b = left[a], right[b]
-        while True:  # the lowest row reachable within these blocks
-            lower = group.copy()
-            np.minimum.at(lower, a, group[b])
-            np.minimum.at(lower, b, group[a])
-            lower = lower[lower]
-            if (lower == group).all():
-                break
-            group = lower
-        linked = np.flatnonzero((links > 0) | (group != np.arange(size)))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[group[linked]])],
-                                         names=["id", "links", "near"])
+    def run(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches)).sort_by([(name, "ascending") for name in _PAIR])
+        if not len(rows):
+            return
+        pairs = np.stack([rows[name].to_numpy() for name in _PAIR])
+        edges = np.flatnonzero(np.concatenate(([True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0), [True])))
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            table, _, first, second = pairs[:, start].tolist()
+            yield _linked(rows.slice(start, end - start), table, first, second, cosine)
     return run
 
 
+def _linked(rows: pa.Table, table: int, first: int, second: int, cosine: float) -> pa.RecordBatch:
+    """Compare two blocks of one cell, or a block with itself."""
+    ids, block, copies = (rows[name].to_numpy() for name in ("id", "block", "copies"))
+    size = len(rows)
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(size, -1)
+    keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(size, -1)
+    left = np.flatnonzero(block == first)
+    right = np.flatnonzero(block == second)
+    near = vectors[left] @ vectors[right].T >= cosine
+    near &= ids[left][:, None] != ids[right][None, :]
+    a, b = np.nonzero(near)
+    new = (keys[left[a], :table] != keys[right[b], :table]).all(axis=1)
+    links = np.zeros(size, dtype=np.int64)
+    np.add.at(links, left[a[new]], copies[right[b[new]]])
+    if first != second:
+        np.add.at(links, right[b[new]], copies[left[a[new]]])
+    group = np.arange(size)
+    a, b = left[a], right[b]
+    while True:  # the lowest row reachable within these blocks
+        lower = group.copy()
+        np.minimum.at(lower, a, group[b])
+        np.minimum.at(lower, b, group[a])
+        lower = lower[lower]
+        if (lower == group).all():
+            break
+        group = lower
+    linked = np.flatnonzero((links > 0) | (group != np.arange(size)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[group[linked]])],
+                                      names=["id", "links", "near"])
+
+
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                      cosine: float = 0.98, seed: int = 7) -> DataFrame:
     """Link vectors of the same label whose cosine, in double precision, reaches ``cosine``.
@@ -147,7 +160,8 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     rows = vectors.select(F.col(id_col).alias("row_id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
     types = dict(rows.dtypes)
-    plan = Plan.for_size(rows.count(), cosine)
+    size = rows.count()
+    plan = Plan.for_size(size, cosine)
     hashed = rows.mapInArrow(_hashed(plan, seed), f"row_id {types['row_id']}, label {types['label']}, "
                                                   "vector array<double>, keys array<long>")
     rows = stored(hashed.withColumn("id", F.when(F.col("vector").isNotNull(), F.xxhash64("label", "vector"))), "vectors")
@@ -160,11 +174,14 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     placed = (entries.join(crowded, ["table", "label", "length", "cell"])
               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "table", F.xxhash64("label", "length", "cell").alias("cell"), "block",
+              .select("id", "table", F.xxhash64("label", "length", "cell").alias("cell"), "block", "blocks",
                       F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+    # small cells travel in bundles; each pair of blocks of a large cell is a call of its own
+    bundles = ceil(max(size, 1) * plan.tables / BUNDLE)
+    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("table", "cell"), F.lit(bundles))).otherwise(F.xxhash64(*_PAIR))
     found = checkpointed(
         placed.join(points.select("id", "vector", "copies", "keys"), "id")
-        .groupBy("table", "cell", "first", "second").applyInArrow(_compare(cosine), "id long, links long, near long"))
+        .groupBy(bundle.alias("bundle")).applyInArrow(_compare(cosine), "id long, links long, near long"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     counted = (points.select("id", "copies").join(links, "id", "left")
