@@ -192,7 +192,7 @@ def edge_classifier_inputs(spark: SparkSession, tables_dir: str, decay: float =
     nodes = snaps.nodes()
     features = snaps.features()
     edges = snaps.edges(nodes)
-    triplets = G.edge_triplets(features, edges.join(snaps.assigned.select(TXN_ID, SENDER, RECEIVER), TXN_ID))
+    triplets = G.edge_triplets(features, G.edge_features(snaps.assigned))
     dense = G.dense_nodes(features, nodes, snaps.starts).join(windows.select("window_start", "split"), "window_start")
     split_of = {s: sp for s, sp in ((r.window_start, r.split) for r in windows.collect())}
     memory = None

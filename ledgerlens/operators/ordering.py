@@ -1,20 +1,18 @@
-"""Global running totals and as-of matching without single-task windows.
+"""Global running totals, medians and as-of matching without single-task windows.
 
-A window with no partition key runs in one task. ``running_totals`` spreads a
-group's rows over value-range buckets taken from an approximate quantile
-sketch, accumulates within each bucket in parallel, and adds the totals of the
-earlier buckets, which form a small table (groups x buckets rows).
+A window with no partition key runs in one task, as does a window over one huge
+group. ``running_totals`` range-partitions the rows instead, accumulates within
+each range in parallel, and adds the totals of the earlier ranges, which form a
+small table (at most groups + partitions rows).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+from ledgerlens.session import checkpoint_root
+
 # Largest side, in rows of a few numbers each, joined by broadcast; beyond it a shuffle join.
 BROADCAST_ROWS = 1_000_000
 
@@ -25,42 +23,31 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int | None = None) -> Da
     return F.broadcast(df) if rows <= (BROADCAST_ROWS if limit is None else limit) else df
 
 
-def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str],
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def _joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` in which null equals null; the right side's keys are left out."""
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    return left.join(renamed, same).drop(*[f"_right_{k}" for k in keys])
+
+
+def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str]) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``keys`` up to this one.
 
     Rows are ordered by ``order_col`` ascending, which must be unique within a
-    group (aggregate to distinct values first). Meant for few, possibly huge
-    groups, such as one per model and split, or the whole table (``keys=[]``),
-    which is run as a single group of a constant key: bucket bounds then come
-    from the same grouped sketch and join as for any other group.
+    group (aggregate to distinct values first). Groups may be many and small,
+    a few huge ones, or the whole table (``keys=[]``). The ranges are
+    checkpointed, so that their totals and their rows always agree.
     """
-    if not keys:
-        whole = running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order_col, sum_cols, rows_per_bucket)
-        return whole.drop("_all")
-    largest, groups = df.groupBy(*keys).count().agg(F.max("count"), F.count("*")).first()
-    largest = largest or 0
-    buckets = min(max(1, math.ceil(largest / rows_per_bucket)), MAX_BUCKETS)
-    cums = [f"cum_{c}" for c in sum_cols]
-    if buckets == 1:
-        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select("*", *[F.sum(c).over(w).alias(n) for c, n in zip(sum_cols, cums)])
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 10 * buckets)
-    value = F.col(order_col)
-    # one row of at most MAX_BUCKETS bounds per group
-    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
-    bucketed = df.join(broadcast_if_small(bounds, groups * buckets), keys)
-    bucketed = bucketed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < value))).drop("_bounds")
-    totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket", *[
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*keys, order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_range", *[
         F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
-    within = Window.partitionBy(*keys, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.select("*", *[F.sum(c).over(within).alias(f"_loc_{c}") for c in sum_cols])
-    joined = local.join(broadcast_if_small(offsets, groups * buckets), [*keys, "_bucket"])
-    return joined.select(*df.columns, *[
-        (F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(n) for c, n in zip(sum_cols, cums)])
+    within = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_loc_{c}") for c in sum_cols])
+    return _joined(local, offsets, [*keys, "_range"]).select(*df.columns, *[
+        (F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 
 def dense_index(values: DataFrame, col: str, index_col: str = "index") -> DataFrame:
@@ -91,53 +78,17 @@ def asof_match(queries: DataFrame, right: DataFrame, by: list[str], on: str,
             .where(F.col("_side") == 1).drop("_side"))
 
 
-HOT_GROUP_ROWS = 1_000_000
-MEDIAN_BUCKETS = 256
-
-
-def exact_medians(df: DataFrame, keys: list[str], value: str, alias: str = "median",
-                  hot_rows: int = HOT_GROUP_ROWS, buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+def exact_medians(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    Groups up to ``hot_rows`` rows use Spark's ``median``, whose buffer holds
-    the group's values in one task. Larger groups, at most rows / hot_rows of
-    them, are solved by selection:
-    values are bucketed by global value-range bounds, bucket counts locate the
-    bucket of each middle rank, and only those buckets are ordered, each in
-    its own task. Nulls are ignored.
+    Distinct values are counted and ranked by running totals, so a huge group
+    is spread over many tasks like any other rows. Nulls are ignored; a group
+    of nulls only has no row.
     """
-    vals = df.select(*keys, value).where(F.col(value).isNotNull())
-    sizes = vals.groupBy(*keys).agg(F.count("*").alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_rows).select(*keys).persist()
-    n_hot = hot.count()
-    if n_hot == 0:
-        hot.unpersist()
-        return vals.groupBy(*keys).agg(F.median(value).alias(alias))
-    hot_keys = broadcast_if_small(hot, n_hot)
-    small = (vals.join(hot_keys, keys, "left_anti")
-             .groupBy(*keys).agg(F.median(value).alias(alias)))
-    big_vals = vals.join(hot_keys, keys, "left_semi")
-    probs = [i / buckets for i in range(1, buckets)]
-    cut = big_vals.agg(F.percentile_approx(value, probs, 10 * buckets)).first()[0]
-    v = F.col(value)
-    bounds = F.array(*[F.lit(c) for c in sorted(set(cut))])
-    counts = (big_vals.withColumn("_b", F.size(F.filter(bounds, lambda x: x < v)))
-              .groupBy(*keys, "_b", value).agg(F.count("*").alias("_k")))
-    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_k").alias("_nb"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *keys, "_b", "_nb", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_start"),
-        F.sum("_nb").over(Window.partitionBy(*keys)).alias("_n"))
-    lo, hi = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
-    end = F.col("_start") + F.col("_nb")
-    targets = per_bucket.where(((F.col("_start") <= lo) & (lo < end)) | ((F.col("_start") <= hi) & (hi < end))
-                               ).select(*keys, "_b", "_start", lo.alias("_lo"), hi.alias("_hi"))
-    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.join(targets, [*keys, "_b"])
-              .withColumn("_cum", F.col("_start") + F.sum("_k").over(within)))
-    first_rank = F.col("_cum") - F.col("_k")
-    picks = ranked.groupBy(*keys).agg(
-        F.max(F.when((first_rank <= F.col("_lo")) & (F.col("_lo") < F.col("_cum")), v)).alias("_vlo"),
-        F.max(F.when((first_rank <= F.col("_hi")) & (F.col("_hi") < F.col("_cum")), v)).alias("_vhi"))
-    big = picks.select(*keys, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * 0.5).alias(alias))
-    return small.unionByName(big)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_k"))
+    ranked = running_totals(counts, keys, value, ["_k"])
+    sizes = ranked.groupBy(*keys).agg(F.max("cum__k").alias("_n"))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    holds = lambda rank: (F.col("cum__k") >= rank) & (F.col("cum__k") - F.col("_k") < rank)
+    middle = _joined(ranked, sizes, keys).where(holds(low) | holds(high))
+    return middle.groupBy(*keys).agg((F.min(value) * 0.5 + F.max(value) * 0.5).alias(alias))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import arrow_pair, normalize_location, time_part, trim_blank, valid_time_text
+from ledgerlens.models.trees import TREE_FEATURES, tree_feature_table
 from ledgerlens.operators import features as feat
 from ledgerlens.operators.ordering import exact_medians
 from ledgerlens.operators.profile import (
-    correlation, first_seen_codes, nearest_rank_quantiles, null_profile, top_k,
+    correlation, first_seen_codes, nearest_rank_quantiles, null_profile, prune_inputs, top_k,
 )
 from ledgerlens.plans.reference_sql import VALID_TIME_SQL, with_current
 from ledgerlens.schema import (
@@ -423,24 +424,10 @@ CORRELATION_MATRIX_SQL = _corr_matrix_sql()
 
 
 def prune_collinear(spark: SparkSession, tables_dir: str, cutoff: float = 0.9) -> DataFrame:
-    """Keep each model input unless it correlates beyond ``cutoff`` with an earlier kept input.
-
-    Inputs are taken in the order of the correlation matrix features, the
-    label excluded. The matrix has one row per feature pair, so the greedy
-    pass over it runs on the driver.
-    """
-    pairs = correlation_matrix(spark, tables_dir).collect()
-    r = {(p.feature_a, p.feature_b): p.r for p in pairs}
-    inputs = [c for c in CORRELATION_FEATURES if c != LABEL]
-    kept: list[str] = []
-    rows = []
-    for c in inputs:
-        worst = max(((abs(r.get((k, c)) or 0.0), k) for k in kept), default=(0.0, None))
-        keep = worst[0] <= cutoff
-        rows.append((c, keep, float(worst[0]), worst[1] if not keep else None))
-        if keep:
-            kept.append(c)
-    return spark.createDataFrame(rows, "feature string, kept boolean, max_abs_r double, dropped_for string")
+    """Keep each input of the tree model unless it correlates beyond ``cutoff`` with an earlier kept input."""
+    inputs = tree_feature_table(load_current_payments(spark, tables_dir))
+    return spark.createDataFrame(prune_inputs(inputs, TREE_FEATURES, cutoff),
+                                 "feature string, kept boolean, max_abs_r double, dropped_for string")
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

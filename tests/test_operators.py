@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import md5_bucket, normalize_location
-from ledgerlens.operators import cycles, encoding, features, graph, metrics, ordering, splits
+from ledgerlens.operators import cycles, encoding, features, graph, metrics, ordering, profile, splits
 from ledgerlens.schema import PAYMENT_SCHEMA
 
 D0 = dt.date(2023, 3, 7)
@@ -252,14 +252,13 @@ def test_published_test_metrics_from_counts(spark):
     assert (round(m.precision, 4), round(m.recall, 4), round(m.f1, 4), round(m.f2, 4)) == (0.8123, 0.8147, 0.8135, 0.8143)
 
 
-@pytest.mark.parametrize("broadcast_rows", [ordering.BROADCAST_ROWS, 0])
-def test_running_totals_across_buckets(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(ordering, "BROADCAST_ROWS", broadcast_rows)
-    df = spark.createDataFrame([(g, v, 1) for g in ("a", "b") for v in range(500)], "g string, v long, one int")
-    out = ordering.running_totals(df, ["g"], "v", ["one"], rows_per_bucket=37)
-    assert all(r.cum_one == r.v + 1 for r in out.collect())
-    glob = ordering.running_totals(df.where("g = 'a'"), [], "v", ["one"], rows_per_bucket=50)
-    assert all(r.cum_one == r.v + 1 for r in glob.collect())
+def test_running_totals_across_ranges(spark, several_partitions):
+    df = spark.createDataFrame([(g, v, 1) for g in ("a", None) for v in range(500)], "g string, v long, one int")
+    out = ordering.running_totals(df, ["g"], "v", ["one"]).collect()
+    assert len(out) == 1000 and all(r.cum_one == r.v + 1 for r in out)
+    whole = ordering.running_totals(df.where("g = 'a'"), [], "v", ["one"]).collect()
+    assert len(whole) == 500 and all(r.cum_one == r.v + 1 for r in whole)
+    assert ordering.running_totals(df.limit(0), ["g"], "v", ["one"]).count() == 0
 
 
 def test_sample_rows_exact_and_reproducible(spark):
@@ -285,17 +284,22 @@ def test_weighted_resample_share(spark):
     assert again == draws.orderBy("draw").collect()
 
 
-@pytest.mark.parametrize("broadcast_rows", [ordering.BROADCAST_ROWS, 0])
-def test_exact_medians_hot_and_small_groups(spark, monkeypatch, broadcast_rows):
+def test_exact_medians_hot_and_small_groups(spark, several_partitions):
     import random
-    monkeypatch.setattr(ordering, "BROADCAST_ROWS", broadcast_rows)
     rnd = random.Random(5)
     rows = [("hot", float(rnd.randint(-50, 500))) for _ in range(3001)] + [("hot2", float(x)) for x in range(1000)]
-    rows += [("small", 1.0), ("small", 4.0), ("single", 7.0), ("nulls", None), ("nulls", 2.0)]
+    rows += [("small", 1.0), ("small", 4.0), ("single", 7.0), ("nulls", None), ("nulls", 2.0), (None, 3.0), (None, 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.m for r in ordering.exact_medians(df, ["g"], "v", "m", hot_rows=100, buckets=16).collect()}
-    expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
-    assert got == pytest.approx(expected)
+    got = {r.g: r.m for r in ordering.exact_medians(df, ["g"], "v", "m").collect()}
+    expected = {r.g: r.m for r in df.where("v is not null").groupBy("g").agg(F.median("v").alias("m")).collect()}
+    assert got == expected
+
+
+def test_prune_inputs_drops_the_later_of_two_equal_ones(spark):
+    df = spark.range(200).selectExpr("double(id) as a", "double(hash(id)) as b", "id * 2.0 + id % 3 as c", "1.0 as d",
+                                     "if(id % 2 = 0, null, double(-id)) as e")
+    kept = {name: (keep, other) for name, keep, _, other in profile.prune_inputs(df, ["a", "b", "c", "d", "e"])}
+    assert kept == {"a": (True, None), "b": (True, None), "c": (False, "a"), "d": (True, None), "e": (False, "a")}
 
 
 def test_account_memory_matches_recurrence(spark):
