@@ -250,17 +250,22 @@ def train_edge_classifier(spark: SparkSession, tables_dir: str, max_iter: int =
     return spark.read.parquet(f"{out}/scores")
 
 
-#: Test payments explained for the reports on features; reason codes cover all of them.
+#: Test payments explained for the reports on features; reason codes cover every scored payment.
 EXPLAIN_SAMPLE = 100_000
 
 
 def explained(spark: SparkSession, tables_dir: str, n: int | None = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
-    """Explanations of the saved model for ``n`` test payments, or all of them; stored once per input, model and sample."""
-    out = f"{tree_model_path(spark, tables_dir)}-explained-{n or 'all'}-{seed}"
+    """Explanations of the saved model for ``n`` test payments, or without ``n`` for every current payment.
+
+    Stored once per input, model and sample.
+    """
+    out = f"{tree_model_path(spark, tables_dir)}-explained-{n or 'every-payment'}-{seed}"
     if not _exists(spark, f"{out}/_SUCCESS"):
         model = saved_tree_model(spark, tables_dir)
-        table = tree_training_table(spark, tables_dir).where(F.col("split") == "test")
-        payments = table if n is None or table.count() <= n else S.sample_rows(table, n, seed)
+        payments = tree_training_table(spark, tables_dir)
+        if n is not None:
+            payments = payments.where(F.col("split") == "test")
+            payments = payments if payments.count() <= n else S.sample_rows(payments, n, seed)
         explain.explain_payments(spark, tree_model_path(spark, tables_dir), model, payments).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -281,5 +286,5 @@ def feature_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per explained payment, its features ordered by contribution towards an alert."""
+    """Per scored payment, its features ordered by contribution towards an alert."""
     return explain.reasons(explained(spark, tables_dir, None))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from ledgerlens.models import trees
+from ledgerlens.models import jobs, trees
 from ledgerlens.operators import metrics
 from ledgerlens.operators.splits import add_date_split
 from ledgerlens.sources.payments import load_current_payments
@@ -86,6 +87,20 @@ def _predict(nodes, x):
     return nodes[i]["prediction"]
 
 
+def test_reason_codes_cover_every_scored_payment(spark, sf0001, tmp_path, monkeypatch):
+    path = str(tmp_path / "model")
+    fit_rows = jobs.tree_training_table(spark, sf0001).where(F.col("split") != "test")
+    trees.fit_trees(fit_rows, trees.TreeParams(max_depth=3, learning_rate=0.1, rounds=3)).write().save(path)
+    model = PipelineModel.load(path)
+    monkeypatch.setattr(jobs, "tree_model_path", lambda *_: path)
+    monkeypatch.setattr(jobs, "saved_tree_model", lambda *_: model)
+    last = jobs.reason_codes(spark, sf0001).where(F.col("position") == len(trees.TREE_FEATURES))
+    explained = {r.txn_id: r.log_odds_so_far for r in last.collect()}
+    scored = {r.txn_id: r.log_odds for r in jobs.score_transactions(spark, sf0001).select(
+        "txn_id", F.log(F.col("score") / (1 - F.col("score"))).alias("log_odds")).collect()}
+    assert explained == pytest.approx(scored, abs=1e-9)
+
+
 def test_feature_context_gives_the_same_features(spark, sf0001):
     current = load_current_payments(spark, sf0001).persist()
     days = sorted(r.Date for r in current.select("Date").distinct().collect())
