@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import arrow_pair, normalize_location, time_part, trim_blank, valid_time_text
-from ledgerlens.models.trees import TREE_FEATURES, tree_feature_table
+from ledgerlens.models.trees import MISSING_TIME
 from ledgerlens.operators import features as feat
 from ledgerlens.operators.ordering import exact_medians
 from ledgerlens.operators.profile import (
     correlation, first_seen_codes, nearest_rank_quantiles, null_profile, prune_inputs, top_k,
 )
+from ledgerlens.plans.features import feature_table
 from ledgerlens.plans.reference_sql import VALID_TIME_SQL, with_current
 from ledgerlens.schema import (
     AMOUNT, DATE, LABEL, PAY_CCY, PAYMENT_COLUMNS, PAYMENT_TYPE, RECEIVER, RECEIVER_LOC, RECV_CCY, SENDER,
@@ -423,10 +424,20 @@ w AS (SELECT * FROM (
 CORRELATION_MATRIX_SQL = _corr_matrix_sql()
 
 
+#: The engineered inputs a model can choose from; of two that say the same, the earlier one stays.
+MODEL_INPUTS = [AMOUNT, "year", "month", "day_of_month", "day_of_week", "day_of_year", "hour", "minute", "second",
+                "currency_mismatch", "cross_border", "high_risk_sender", "high_risk_receiver",
+                "fanin_30d", "fan_in_out_ratio", "fanin_intensity_ratio", "amount_dispersion_std",
+                "sent_to_received_ratio_monthly", "back_and_forth_transfers",
+                "daily_receiver_transaction", "weekly_receiver_transaction",
+                "daily_sender_transaction", "weekly_sender_transaction", "circular_transaction_count"]
+
+
 def prune_collinear(spark: SparkSession, tables_dir: str, cutoff: float = 0.9) -> DataFrame:
-    """Keep each input of the tree model unless it correlates beyond ``cutoff`` with an earlier kept input."""
-    inputs = tree_feature_table(load_current_payments(spark, tables_dir))
-    return spark.createDataFrame(prune_inputs(inputs, TREE_FEATURES, cutoff),
+    """Keep each engineered model input unless it correlates beyond ``cutoff`` with an earlier kept input."""
+    # payments without a valid time count too, with the value the tree model gives them
+    inputs = feature_table(load_current_payments(spark, tables_dir)).fillna(MISSING_TIME, ["hour", "minute", "second"])
+    return spark.createDataFrame(prune_inputs(inputs, MODEL_INPUTS, cutoff),
                                  "feature string, kept boolean, max_abs_r double, dropped_for string")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import md5_bucket, normalize_location
 from ledgerlens.operators import cycles, encoding, features, graph, metrics, ordering, profile, splits
+from ledgerlens.plans import profiling
 from ledgerlens.schema import PAYMENT_SCHEMA
 
 D0 = dt.date(2023, 3, 7)
@@ -302,6 +303,13 @@ def test_prune_inputs_drops_the_later_of_two_equal_ones(spark):
     assert kept == {"a": (True, None), "b": (True, None), "c": (False, "a"), "d": (True, None), "e": (False, "a")}
 
 
+def test_prune_collinear_judges_every_engineered_input(spark, sf0001):
+    found = {r.feature: r for r in profiling.prune_collinear(spark, sf0001).collect()}
+    assert len(found) == 24
+    assert {"cross_border", "fan_in_out_ratio", "amount_dispersion_std", "daily_sender_transaction"} < set(found)
+    assert found["month"].kept and not found["day_of_year"].kept and found["day_of_year"].dropped_for == "month"
+
+
 def test_account_memory_matches_recurrence(spark):
     import random
     rnd = random.Random(11)
