@@ -10,9 +10,8 @@ import numpy as np
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|head|svg|iframe|object|select|textarea)\b(?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    r"|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _SPLIT = re.compile(r"[^a-z]+")
 
@@ -23,6 +22,12 @@ VOID = frozenset("area base col embed hr link meta param source track".split())
 #: Elements that hold page furniture by their meaning.
 FURNITURE = frozenset("nav header footer aside form menu button dialog fieldset".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd td".split())
+#: Elements left out with all they hold, each with its end tag.
+DROPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
+           "script style template title noscript svg iframe object select textarea".split()}
+#: Of those, the ones whose content can look like the tags of a page.
+_CODE = frozenset("script style template".split())
+_PAGE_PART = re.compile(r"</head\s*>|<body(?![\w:-])", re.I)
 #: Words in class, id or role that name page furniture, and those that name content.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising alert author banner breadcrumb breadcrumbs byline comment comments cookie cookies "
@@ -33,6 +38,10 @@ CONTENT_NAMES = frozenset("article body content entry main post story text".spli
 #: Elements that close an open one of the same group when they begin.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _SCOPES = frozenset("ul ol dl table body html article div section".split())
+#: Tags of text and its blocks, none of which a drawing has.
+_TEXT_TAG = re.compile(r"</?(?:%s)(?![\w:-])" % "|".join(sorted(
+    INLINE - {"a", "font"} | FURNITURE | PROSE | _SCOPES | {"head", "main", "li", "dt", "tr", "th", "hr"})), re.I)
+_FOREIGN = re.compile(r"<foreignobject(?![\w:-])", re.I)
 
 
 @dataclass
@@ -56,9 +65,29 @@ def _named(attributes: str) -> int:
     return found
 
 
+def _after_dropped(source: str, tag: str, at: int, ends: dict[str, tuple[int, int]]) -> int:
+    """Where reading goes on after a dropped element whose content begins at ``at``.
+
+    Without its end tag, the element ends where the text of the page goes on. A
+    drawing ends there in any case, as a later end tag belongs to another one.
+    ``ends`` keeps the next end tag of each kind, so that none is searched twice.
+    """
+    if tag not in ends or ends[tag][0] < at:
+        found = DROPPED[tag].search(source, at)
+        ends[tag] = found.span() if found else (len(source), -1)
+    start, end = ends[tag]
+    if end >= 0 and tag != "svg":
+        return end
+    text = (_PAGE_PART if tag in _CODE else _TEXT_TAG).search(source, at, start)
+    if end >= 0 and (not text or _FOREIGN.search(source, at, text.start())):
+        return end
+    return text.start() if text else len(source)
+
+
 def parse(source: str) -> Page:
     """Read a page leniently: unclosed and stray tags are mended, scripts, styles and comments left out."""
     page, stack, parts, links, in_link = Page(), [0], [], 0, False
+    ends: dict[str, tuple[int, int]] = {}
 
     def end_block() -> None:
         nonlocal links
@@ -72,24 +101,29 @@ def parse(source: str) -> Page:
         links = 0
 
     at = 0
-    for token in _TOKEN.finditer(source):
+    while token := _TOKEN.search(source, at):
         if token.start() > at:
             parts.append(source[at:token.start()])
             links += (token.start() - at) * in_link
         at = token.end()
-        tag = token[3]
+        tag = token[2]
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in DROPPED:
+            # only a drawing can close itself
+            if not token[1] and not (tag == "svg" and token[3].endswith("/")):
+                at = _after_dropped(source, tag, at, ends)
+            continue
         if tag in INLINE:
             if tag == "a":
-                in_link = not token[2]
+                in_link = not token[1]
             elif tag == "br":
                 parts.append(" ")
             continue
         end_block()
         in_link = False
-        if token[2]:
+        if token[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if page.tags[stack[depth]] == tag:
                     del stack[depth:]
@@ -104,12 +138,12 @@ def parse(source: str) -> Page:
                 break
             if open_tag in _SCOPES:
                 break
-        if tag in VOID or tag in ("html", "body"):
+        if tag in VOID or tag in ("html", "head", "body"):
             continue
         page.tags.append(tag)
         page.parents.append(stack[-1])
-        page.names.append(_named(token[4]) if token[4] else 0)
-        if not token[4].endswith("/"):
+        page.names.append(_named(token[3]) if token[3] else 0)
+        if not token[3].endswith("/"):
             stack.append(len(page.tags) - 1)
     if at < len(source):
         parts.append(source[at:])

@@ -78,6 +78,17 @@ def test_pages_are_read_leniently():
     assert parse("").blocks == [] and parse("a < b").blocks == ["a < b"]
 
 
+def test_elements_without_end_tag_leave_the_text_after_them():
+    assert parse("<head><title>T</title><meta charset=x><style>p {}</style><body><p>one").blocks == ["one"]
+    assert parse("<head><script>'</head><p>no'</script><title>T</title><p>one</p>").blocks == ["one"]
+    assert parse("<head><title>T</head><body><p>one").blocks == ["one"]
+    assert parse("<head><script src=x /></head><body><p>one").blocks == ["one"]
+    assert parse('<p>one <svg class="i"/> two</p><p>three').blocks == ["one two", "three"]
+    assert parse("<p>one<svg><path d=x></p><p>two</p><svg><text>no</text></svg><p>three").blocks == ["one", "two", "three"]
+    assert parse("<svg><foreignObject><p>no</p></foreignObject></svg><p>one").blocks == ["one"]
+    assert parse("<p>one</p><script>'<p>no").blocks == ["one"]
+
+
 def test_main_text_leaves_out_furniture(spark):
     prose = "<p>" + "A sentence, then one more. " * 6 + "</p>"
     furniture = '<nav><ul><li><a href="/">Home</a><li><a href="/x">More</a></ul></nav>'
