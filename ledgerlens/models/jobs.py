@@ -18,7 +18,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import md5_bucket
 from ledgerlens.models import explain
 from ledgerlens.models import trees as TR
 from ledgerlens.operators import graph as G
@@ -26,7 +25,7 @@ from ledgerlens.operators import metrics as M
 from ledgerlens.operators import splits as S
 from ledgerlens.plans.graph import Snapshots
 from ledgerlens.plans.training_data import encoded_inputs
-from ledgerlens.schema import LABEL, RECEIVER, SENDER, TXN_ID
+from ledgerlens.schema import LABEL, TXN_ID
 from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources.payments import load_current_payments, raw_payments
 from ledgerlens.sources.store import filesystem
@@ -129,28 +128,24 @@ def tune_boosted_trees(spark: SparkSession, tables_dir: str, grid=TREE_GRID, pat
                                       "precision double, recall double, f1 double, seconds double, rank int")
 
 
-# Bucket counts of the accounts when they are one-hot encoded for the network.
-NETWORK_ACCOUNT_BUCKETS = 64
+# The network reads its inputs in dense blocks of at most so many values (32 MB).
+NETWORK_BLOCK_VALUES = 4_194_304
 
 
 def train_tabular_network(spark: SparkSession, tables_dir: str, seed: int = 42, hidden=(32, 16),
                           max_iter: int = 100) -> DataFrame:
     """Neural classifier on encoded inputs, trained on a class-rebalanced resample of train rows.
 
-    Categorical codes are one-hot encoded (accounts through a small hash),
+    Categorical codes, the accounts' fitted hash buckets among them, are one-hot encoded,
     numeric inputs are standardized with train statistics; the network is
     MLlib's multilayer perceptron. The F2 threshold is chosen on validation
     over 0.10 to 0.85. Encoder and model are saved next to the scores.
     """
     table, encoder = encoded_inputs(spark, tables_dir)
-    encoded = encoder.transform(table).select(TXN_ID, "split", F.col(LABEL).alias("label"), "cat", "num",
-                                              SENDER, RECEIVER)
-    n_cat = len(encoder.categorical)
-    cols = {f"c{i}": F.col("cat")[i + 2].cast("double") for i in range(n_cat)}
-    cols["a0"] = md5_bucket(SENDER, NETWORK_ACCOUNT_BUCKETS).cast("double")
-    cols["a1"] = md5_bucket(RECEIVER, NETWORK_ACCOUNT_BUCKETS).cast("double")
-    inputs = encoded.withColumns(cols).withColumn("numv", array_to_vector("num"))
-    cat_cols = ["a0", "a1", *[f"c{i}" for i in range(n_cat)]]
+    encoded = encoder.transform(table).select(TXN_ID, "split", F.col(LABEL).alias("label"), "cat", "num")
+    cat_cols = [f"c{i}" for i in range(len(encoder.hashed) + len(encoder.categorical))]
+    inputs = encoded.withColumns({c: F.col("cat")[i].cast("double") for i, c in enumerate(cat_cols)}) \
+        .withColumn("numv", array_to_vector("num"))
     onehot = OneHotEncoder(inputCols=cat_cols, outputCols=[f"{c}_oh" for c in cat_cols], dropLast=False,
                            handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cat_cols] + ["numv"], outputCol="features")
@@ -160,7 +155,8 @@ def train_tabular_network(spark: SparkSession, tables_dir: str, seed: int = 42,
     draws = S.weighted_resample(train.select(TXN_ID, F.col("label").alias(LABEL)), seed)
     resampled = draws.join(train, TXN_ID).select("features", F.col("label").cast("double").alias("label"))
     width = len(prepared.first().features)
-    mlp = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], maxIter=max_iter, blockSize=512,
+    block = max(1, min(512, NETWORK_BLOCK_VALUES // width))
+    mlp = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], maxIter=max_iter, blockSize=block,
                                          seed=seed, labelCol="label", featuresCol="features")
     model = mlp.fit(resampled)
     held = prepared.where(F.col("split").isin("validation", "test"))

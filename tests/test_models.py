@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.sql import functions as F
 
 from ledgerlens.models import jobs, trees
@@ -101,6 +102,15 @@ def test_reason_codes_cover_every_scored_payment(spark, sf0001, tmp_path, monkey
     assert explained == pytest.approx(scored, abs=1e-9)
 
 
+def test_tabular_network_tells_accounts_apart(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "work_path", lambda *_: str(tmp_path))
+    scores = jobs.train_tabular_network(spark, sf0001, max_iter=20).collect()
+    assert {r.split for r in scores} == {"validation", "test"} and all(0.0 <= r.score <= 1.0 for r in scores)
+    # 131 senders and 156 receivers in training have 256 buckets each
+    sender, receiver = OneHotEncoderModel.load(str(tmp_path / "onehot")).categorySizes[:2]
+    assert 131 < sender <= 256 and 156 < receiver <= 256
+
+
 def test_feature_context_gives_the_same_features(spark, sf0001):
     current = load_current_payments(spark, sf0001).persist()
     days = sorted(r.Date for r in current.select("Date").distinct().collect())
