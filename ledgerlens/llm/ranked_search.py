@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from .postings import MOST_DOCUMENTS, Postings
+from .postings import Postings
 from .stored import stored
 from .words import ALPHANUMERIC, iter_words
 
@@ -50,7 +50,7 @@ def _index_row(ids: list, lengths: list, hashes: list, docs: list) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, _INDEX)], schema=_INDEX)
 
 
-def _indexed(only):
+def _indexed(only, most: int):
     """An index row for every shard of a partition; ``only`` may hold the sorted hashes of the terms to index."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = only.value if only else None
@@ -60,7 +60,7 @@ def _indexed(only):
                 start = 0
                 while start < len(words):
                     room = words.bounds[start] + max(SHARD_WORDS - held, 0)
-                    end = min(int(np.searchsorted(words.bounds, room, side="right")) - 1, start + SHARD_DOCUMENTS - documents)
+                    end = min(int(np.searchsorted(words.bounds, room, side="right")) - 1, start + most - documents)
                     end = max(end, start + (not documents))
                     part = slice(words.bounds[start], words.bounds[end])
                     found, doc = words.hashes[part].view(np.int64), np.repeat(np.arange(end - start) + documents, words.counts[start:end])
@@ -201,7 +201,7 @@ def _blocks(items: DataFrame) -> Iterator[list]:
         yield block
 
 
-def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
+def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
     """The ``k`` best documents of every item, by the distinct words they share with it.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other
@@ -222,7 +222,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
         wanted = [row[0] for row in queries.select(F.explode("terms")).distinct().collect()]
         only = spark.sparkContext.broadcast(np.sort(np.array(wanted or [0], dtype=np.int64)))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    index = stored(texts.mapInArrow(_indexed(only), _INDEX_DDL), "search-index")
+    index = stored(texts.mapInArrow(_indexed(only, shard_documents), _INDEX_DDL), "search-index")
     totals = index.agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")).first()
 
     answers = spark.createDataFrame([], f"item_id {id_field.dataType.simpleString()}, doc_id long, score long")

@@ -120,8 +120,10 @@ class PieceEncoder:
         return out
 
 
-#: One per worker process, so that the tasks a worker runs in turn share what it has learned.
-worker_encoder = lru_cache(maxsize=1)(PieceEncoder)
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this worker process, so that the tasks it runs in turn share what it has learned."""
+    return PieceEncoder(tokenizer_json)
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
