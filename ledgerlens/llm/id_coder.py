@@ -19,9 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 
-_CONTEXT_BITS = 11
+_CONTEXT_BITS = 10
 _RECORDS = 8
 _ODDS_BITS = 16
 _FREQUENCY_BITS = 20

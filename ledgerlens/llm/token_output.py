@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,8 @@ from .words import SLICE_BYTES, hash_spans, text_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 0
-#: Pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 2_000_000
+#: Slots of the table of known pieces, as a power of two, and the ids that it may point to before it starts afresh.
+KNOWN_BITS, KNOWN_IDS = 20, 8_000_000
 
 SEGMENT = ("shard int, segment int, doc_ids array<long>, lengths array<long>, ids array<int>, starts array<int>, "
            "blocks array<struct<n:int,crc32:long,data:binary>>")
@@ -36,11 +38,11 @@ _SEGMENT_TYPES = pa.schema([
 
 
 class CachedEncoder:
-    """Encodes texts piece by piece, each different piece once.
+    """Encodes texts piece by piece, each different piece once while it is remembered.
 
-    The byte-level tokenizer never joins a space to the character before it, so
-    cutting a text before single spaces between printable ASCII characters
-    leaves its ids as they are.
+    The byte-level tokenizer never joins a space to the character before it, and
+    its special tokens have no spaces. So cutting a text before single spaces
+    between printable ASCII characters leaves its ids as they are.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,25 +50,37 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, dtype=np.uint64)
-        self.place = np.zeros(0, dtype=np.int64)
+        self.known = np.zeros(1 << KNOWN_BITS, dtype=np.uint64)
+        self.place = np.full(1 << KNOWN_BITS, -1, dtype=np.int32)
         self.bounds, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
-    def _learn(self, pieces: np.ndarray, first: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
-        texts = [data[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    def _learn(self, texts: list[str]) -> None:
+        """Append the ids of some pieces."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for f in found for i in f), np.int32, int(counts.sum()))
-        place = np.arange(len(pieces)) + len(self.bounds) - 1
         self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(counts)))
-        self.ids = np.concatenate((self.ids, ids))
-        known = np.concatenate((self.known, pieces))
-        order = np.argsort(known)
-        self.known, self.place = known[order], np.concatenate((self.place, place))[order]
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))))
+
+    def _places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the ids of each piece are remembered; new ones are encoded first."""
+        if len(self.ids) > KNOWN_IDS:
+            self._forget()
+        pieces = hash_spans(data, starts, ends, fold=False)
+        slots = pieces & np.uint64(len(self.known) - 1)
+        place = np.where(self.known[slots] == pieces, self.place[slots], -1)
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            distinct, first, which = np.unique(pieces[new], return_index=True, return_inverse=True)
+            first, content, before = new[first], data.tobytes(), len(self.bounds) - 1
+            self._learn([content[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+            place[new] = before + which
+            # pieces that share a slot replace each other
+            self.place[slots[new]] = place[new]
+            self.known[slots[new]] = distinct[self.place[slots[new]] - before]
+        return place
 
     def encode(self, data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive texts in one array, each text followed by the end id, and their lengths."""
@@ -76,46 +90,38 @@ class CachedEncoder:
         cut[text_starts[:-1][np.diff(text_starts) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data)) if len(starts) else starts
-        pieces = hash_spans(data, starts, ends, fold=False)
-        distinct, first, which = np.unique(pieces, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        new = ~np.isin(distinct, self.known, assume_unique=True)
-        if new.any():
-            self._learn(distinct[new], first[new], data.tobytes(), starts, ends)
-        place = self.place[np.searchsorted(self.known, distinct)][which] if len(distinct) else np.zeros(0, np.int64)
-        counts = self.bounds[place + 1] - self.bounds[place]
-        text = np.searchsorted(text_starts, starts, side="right") - 1
-        # of texts starting at the same byte only the last has any
-        lengths = np.bincount(text, weights=counts, minlength=len(text_starts) - 1).astype(np.int64)[:len(text_starts) - 1] + 1
-        before = np.cumsum(counts) - counts + text
-        out = np.full(int(lengths.sum()), END, dtype=np.uint32)
-        step = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-        out[np.repeat(before, counts) + step] = self.ids[np.repeat(self.bounds[place], counts) + step]
-        return out, lengths
+        place = self._places(data, starts, ends)
+        first = self.bounds[place]
+        counts = self.bounds[place + 1] - first
+        after = np.cumsum(counts)
+        # the texts' pieces, and so their ids, follow each other; an end id comes after each text
+        bounds = np.concatenate(([0], after))[np.searchsorted(starts, text_starts)]
+        ids = self.ids[np.repeat(first - after + counts, counts) + np.arange(bounds[-1])]
+        return np.insert(ids.astype(np.uint32), bounds[1:], END), np.diff(bounds) + 1
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> CachedEncoder:
+    """The encoder of this worker process, so that the tasks it runs in turn share what it remembers."""
+    return CachedEncoder(tokenizer_json)
 
 
 def _segments(tokenizer_json: str):
+    """Encode a partition, a segment for every few megabytes of text, so that little is held at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, segment = CachedEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, shard, segment = worker_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
-            ids, lengths, text = [], [], 0
+            text = 0
             while text < batch.num_rows:
                 after = max(text + 1, int(np.searchsorted(offsets, offsets[text] + SLICE_BYTES, side="right")) - 1)
-                found = encoder.encode(data[offsets[text]:offsets[after]], offsets[text:after + 1] - offsets[text])
-                ids.append(found[0])
-                lengths.append(found[1])
-                text = after
-            if not ids:
-                continue
-            ids = np.concatenate(ids)
-            table = Frequencies.of(ids)
-            blocks = [{"n": n, "crc32": crc, "data": coded} for n, crc, coded in encode_blocks(ids, table)]
-            row = [shard, segment, batch["doc_id"], np.concatenate(lengths), table.ids, table.starts, blocks]
-            yield pa.RecordBatch.from_arrays([pa.array([value.to_pylist() if isinstance(value, pa.Array) else value], field.type)
-                                              for value, field in zip(row, _SEGMENT_TYPES)], schema=_SEGMENT_TYPES)
-            segment += 1
+                ids, lengths = encoder.encode(data[offsets[text]:offsets[after]], offsets[text:after + 1] - offsets[text])
+                table = Frequencies.of(ids)
+                blocks = [{"n": n, "crc32": crc, "data": coded} for n, crc, coded in encode_blocks(ids, table)]
+                row = [shard, segment, batch["doc_id"].slice(text, after - text).to_pylist(), lengths, table.ids, table.starts, blocks]
+                yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, _SEGMENT_TYPES)],
+                                                 schema=_SEGMENT_TYPES)
+                text, segment = after, segment + 1
     return run
 
 
@@ -139,7 +145,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str) -> None:
     """Encode every whole text, add the end id 0, and write all ids to ``path`` in ascending ``doc_id`` order.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer's file; special
-    tokens spelled out in a text are ordinary text. A null or empty text has only
+    tokens spelled out in a text get their own ids, as the tokenizer reads them. A null or empty text has only
     the end id. Null ids come first; documents of equal id are all kept. Columns
     other than ``doc_id`` and ``text`` are not written. ``path`` must not exist.
     """

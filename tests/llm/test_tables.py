@@ -108,7 +108,8 @@ def test_written_tokens_equal_direct_encoding(spark, tmp_path):
 
     content = token_output.tokenizer_json()
     tokenizer = Tokenizer.from_str(content)
-    texts = {5: "Hello  world, it's 42!\n\n next  line", 1: "", 2: None, 9: "café   noir   x y", 3: "a b " * 3000, 4: " lead and trail "}
+    texts = {5: "Hello  world, it's 42!\n\n next  line", 1: "", 2: None, 9: "café   noir   x y", 3: "a b " * 3000, 4: " lead and trail ",
+             7: "a <|endoftext|> b<|endoftext|>  c"}
     docs = spark.createDataFrame([(k, v, 1) for k, v in texts.items()], "doc_id long, text string, start int")
     token_output.write_tokens(docs, str(tmp_path / "tokens"), content)
     found = {r["doc_id"]: r for r in token_output.read_token_index(spark, str(tmp_path / "tokens")).collect()}
