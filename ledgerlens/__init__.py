@@ -11,7 +11,7 @@ Subpackages:
 * ``sources``   reading, ingesting, upserting and writing tables
 * ``functions`` Column-level helpers (ratios, calendar parts, text cleaning)
 * ``operators`` DataFrame -> DataFrame building blocks
-* ``models``    MLlib training, scoring and tree explanations
+* ``models``    boosted trees, MLlib models, scoring and tree explanations
 * ``plans``     end-to-end jobs taking ``(spark, tables_dir)``
 * ``streaming`` Structured Streaming versions of the ingest and alert jobs
 """

@@ -11,14 +11,14 @@ import hashlib
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.models import explain
+from ledgerlens.models import boosting, explain
+from ledgerlens.models.boosting import TreeParams, Trees
 from ledgerlens.models import trees as TR
 from ledgerlens.operators import graph as G
 from ledgerlens.operators import metrics as M
@@ -46,82 +46,88 @@ def input_key(spark: SparkSession, tables_dir: str) -> str:
 
 
 def tree_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fifteen tree features with the split, checkpointed: boosting passes over it many times."""
-    checkpoint_root(spark)
-    return S.add_date_split(TR.tree_feature_table(load_current_payments(spark, tables_dir))).checkpoint()
+    """The fifteen tree features of every current payment, with the split; stored once per input for all model jobs."""
+    path = work_path(spark, f"models/features-{input_key(spark, tables_dir)}", unique=False)
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        features = TR.tree_feature_table(load_current_payments(spark, tables_dir))
+        S.add_date_split(features).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def tree_model_path(spark: SparkSession, tables_dir: str, params: TR.TreeParams = TR.TreeParams()) -> str:
+def tree_model_path(spark: SparkSession, tables_dir: str, params: TreeParams = TreeParams()) -> str:
     settings = hashlib.sha1(repr(params).encode()).hexdigest()[:8]
-    return work_path(spark, f"models/gbt-{input_key(spark, tables_dir)}-{settings}", unique=False)
+    return work_path(spark, f"models/trees-{input_key(spark, tables_dir)}-{settings}", unique=False)
+
+
+def fit_trees(rows: DataFrame, params: TreeParams = TreeParams(), **validation) -> Trees:
+    """Fit the boosted trees on stored feature rows; each stage's trees go to the shared folder."""
+    spark = rows.sparkSession
+
+    def keep_stage(stage: DataFrame) -> DataFrame:
+        path = work_path(spark, "models/tree-stage")
+        stage.write.parquet(path)
+        return spark.read.schema(boosting.NODE_SCHEMA).parquet(path)
+
+    return boosting.fit(rows, TR.TREE_FEATURES, LABEL, TXN_ID, params, keep_stage, **validation)
 
 
-def saved_tree_model(spark: SparkSession, tables_dir: str, params: TR.TreeParams = TR.TreeParams()) -> PipelineModel:
-    """The boosted-tree model fitted on train plus validation rows; fitted and saved on first use."""
+def saved_tree_model(spark: SparkSession, tables_dir: str, params: TreeParams = TreeParams()) -> Trees:
+    """The boosted trees fitted on train plus validation rows; fitted and saved on first use."""
     path = tree_model_path(spark, tables_dir, params)
-    if _exists(spark, f"{path}/metadata/_SUCCESS"):
-        return PipelineModel.load(path)
-    table = tree_training_table(spark, tables_dir)
-    model = TR.fit_trees(table.where(F.col("split") != "test"), params)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        table = tree_training_table(spark, tables_dir)
+        boosting.save(spark, fit_trees(table.where(F.col("split") != "test"), params), path)
+    return boosting.load(spark, path)
+
+
+def score_features(model: Trees, rows: DataFrame) -> DataFrame:
+    """(txn_id, score) for rows with the fifteen features."""
+    return boosting.score(model, rows, TR.TREE_FEATURES, TXN_ID)
 
 
-def score_payments(model: PipelineModel, payments: DataFrame) -> DataFrame:
+def score_payments(model: Trees, payments: DataFrame) -> DataFrame:
     """(txn_id, score) for current payments, features computed over the given payments."""
-    return TR.score(model, TR.tree_feature_table(payments))
+    return score_features(model, TR.tree_feature_table(payments))
 
 
 def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the boosted trees on train and validation rows, save them, score and store the test rows."""
     model = saved_tree_model(spark, tables_dir)
     table = tree_training_table(spark, tables_dir)
-    scores = TR.score(model, table.where(F.col("split") == "test"))
     out = work_path(spark, "test_scores")
-    scores.write.mode("overwrite").parquet(out)
+    score_features(model, table.where(F.col("split") == "test")).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def score_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every current payment with the saved boosted-tree model."""
+    """Score every current payment with the saved boosted trees."""
     model = saved_tree_model(spark, tables_dir)
-    return score_payments(model, load_current_payments(spark, tables_dir))
+    return score_features(model, tree_training_table(spark, tables_dir))
 
 
 def tune_boosted_trees(spark: SparkSession, tables_dir: str, grid=TREE_GRID, patience: int = 50,
-                       max_rounds: int = 500, parallelism: int = 4) -> DataFrame:
+                       max_rounds: int = 500, parallelism: int = 8) -> DataFrame:
     """Grid search on train rows with early stopping on validation log loss; rank by validation F1.
 
-    Each setting is fitted for ``max_rounds`` rounds; the per-round
-    validation losses (one pass with ``evaluateEachIteration``) give the round
-    where training stops after ``patience`` rounds without improvement, and
-    the model truncated there is refitted with that many rounds (boosting is
-    deterministic for a fixed seed, so those are the same first trees).
-    Settings run in parallel threads sharing the cached training data.
+    All settings read one stored feature table. Each fit watches the validation
+    loss and ends after ``patience`` trees without a lower one; the trees up to
+    the lowest are kept. Several settings are fitted at a time.
     """
-    table = tree_training_table(spark, tables_dir).persist()
-    train = table.where(F.col("split") == "train")
-    val = table.where(F.col("split") == "validation").persist()
+    table = tree_training_table(spark, tables_dir).where(F.col("split") != "test").withColumn("held_out", F.col("split") == "validation")
+    val = table.where("held_out")
 
     def run(setting):
         depth, lr, ss = setting
         start = time.perf_counter()
-        params = TR.TreeParams(max_depth=depth, learning_rate=lr, subsample=ss, rounds=max_rounds)
-        model = TR.fit_trees(train, params)
-        rounds = TR.early_stopping_round(TR.validation_losses(model, val), patience)
-        if rounds < max_rounds:
-            model = TR.fit_trees(train, TR.TreeParams(max_depth=depth, learning_rate=lr, subsample=ss, rounds=rounds))
-        scored = TR.score(model, val).join(val.select(TXN_ID, F.col(LABEL).alias("label")), TXN_ID)
-        conf = M.confusion_counts(scored, [], 0.5, inclusive=False)
-        m = M.threshold_metrics(conf, []).first()
-        return (depth, lr, ss, rounds, m.precision, m.recall, m.f1, time.perf_counter() - start)
-
-    try:
-        with ThreadPoolExecutor(parallelism) as pool:
-            rows = list(pool.map(run, grid))
-    finally:
-        table.unpersist()
-        val.unpersist()
+        model = fit_trees(table, TreeParams(max_depth=depth, learning_rate=lr, subsample=ss, rounds=max_rounds),
+                          held_out="held_out", patience=patience)
+        seconds = time.perf_counter() - start
+        scored = score_features(model, val).join(val.select(TXN_ID, F.col(LABEL).alias("label")), TXN_ID)
+        m = M.threshold_metrics(M.confusion_counts(scored, [], 0.5, inclusive=False), []).first()
+        return (depth, lr, ss, len(model), m.precision, m.recall, m.f1, seconds)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        rows = list(pool.map(run, grid))
     ranked = sorted(rows, key=lambda r: (-r[6], r[0], -r[1], r[2]))
     out = [(*r, i + 1) for i, r in enumerate(ranked)]
     return spark.createDataFrame(out, "max_depth int, learning_rate double, subsample double, best_round int, "
@@ -250,19 +256,24 @@ def train_edge_classifier(spark: SparkSession, tables_dir: str, max_iter: int =
 EXPLAIN_SAMPLE = 100_000
 
 
-def explained(spark: SparkSession, tables_dir: str, n: int | None = EXPLAIN_SAMPLE, seed: int = 42) -> DataFrame:
+def explained(spark: SparkSession, tables_dir: str, n: int | None = EXPLAIN_SAMPLE, seed: int = 42,
+              against_sample: bool = False) -> DataFrame:
     """Explanations of the saved model for ``n`` test payments, or without ``n`` for every current payment.
 
-    Stored once per input, model and sample.
+    ``against_sample`` compares each payment with a sample of the training payments
+    instead of following the trees' own paths. Stored once per input, model and choice.
     """
-    out = f"{tree_model_path(spark, tables_dir)}-explained-{n or 'every-payment'}-{seed}"
+    manner = "sample" if against_sample else "paths"
+    out = f"{tree_model_path(spark, tables_dir)}-explained-{n or 'every-payment'}-{seed}-{manner}"
     if not _exists(spark, f"{out}/_SUCCESS"):
         model = saved_tree_model(spark, tables_dir)
-        payments = tree_training_table(spark, tables_dir)
+        table = tree_training_table(spark, tables_dir)
+        payments = table
         if n is not None:
             payments = payments.where(F.col("split") == "test")
             payments = payments if payments.count() <= n else S.sample_rows(payments, n, seed)
-        explain.explain_payments(spark, tree_model_path(spark, tables_dir), model, payments).write.mode("overwrite").parquet(out)
+        background = table.where(F.col("split") != "test") if against_sample else None
+        explain.explain_payments(model, payments, background).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -284,3 +295,8 @@ def feature_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reason_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scored payment, its features ordered by contribution towards an alert."""
     return explain.reasons(explained(spark, tables_dir, None))
+
+
+def explanations_against_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`tree_explanations`, but telling what sets a payment apart from a sample of training payments."""
+    return explained(spark, tables_dir, against_sample=True)

@@ -2,104 +2,139 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import uuid
+
+import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.sql import functions as F
 
-from ledgerlens.models import jobs, trees
-from ledgerlens.operators import metrics
-from ledgerlens.operators.splits import add_date_split
+from ledgerlens.models import boosting, explain, jobs, trees
 from ledgerlens.sources.payments import load_current_payments
 
 
-def test_small_boosted_trees(spark, sf0001):
-    table = add_date_split(trees.tree_feature_table(load_current_payments(spark, sf0001))).persist()
-    params = trees.TreeParams(max_depth=3, learning_rate=0.1, rounds=5)
-    fit_rows = table.where(F.col("split") != "test")
-    first = trees.fit_trees(fit_rows, params)
-    second = trees.fit_trees(fit_rows, params)
-    test = table.where(F.col("split") == "test")
-    a = {r.txn_id: r.score for r in trees.score(first, test).collect()}
-    b = {r.txn_id: r.score for r in trees.score(second, test).collect()}
-    assert a == b and all(0.0 <= s <= 1.0 for s in a.values())
-    scored = trees.score(first, test).join(test.select("txn_id", F.col("Is_laundering").alias("label")), "txn_id")
-    assert metrics.ranking_metrics(scored.withColumn("k", F.lit(1)), ["k"]).first().roc_auc > 0.5
-    losses = trees.validation_losses(first, table.where(F.col("split") == "validation"))
-    assert len(losses) == 5
-    table.unpersist()
-
-
-def test_early_stopping_round():
-    assert trees.early_stopping_round([5, 4, 3, 3.5, 3.6, 3.7], patience=3) == 3
-    assert trees.early_stopping_round([5, 4, 3], patience=50) == 3
-
-
-def _brute_force_shapley(nodes, x):
-    import itertools
-    import math
-    m = len(x)
-
-    def value(node_id, subset):
-        nd = nodes[node_id]
-        if nd["left"] < 0:
-            return nd["prediction"]
-        if nd["feature"] in subset:
-            child = nd["left"] if x[nd["feature"]] <= nd["threshold"] else nd["right"]
-            return value(child, subset)
-        return sum(nodes[c]["cover"] / nd["cover"] * value(c, subset) for c in (nd["left"], nd["right"]))
-
+def _stage_store(tmp_path):
+    """Keeps each stage's trees in a folder of its own."""
+    def keep(stage):
+        path = str(tmp_path / uuid.uuid4().hex)
+        stage.write.parquet(path)
+        return stage.sparkSession.read.parquet(path)
+    return keep
+
+
+def _made_up_rows(spark, n=600):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(n, 3)).round(2)
+    label = ((x[:, 0] > 0.3) ^ (x[:, 1] > 0)) | (x[:, 2] > 1.5)
+    return spark.createDataFrame([(i, *map(float, row), int(y), i % 4 == 0) for i, (row, y) in enumerate(zip(x, label))],
+                                 "id long, a double, b double, c double, label int, held_out boolean")
+
+
+def test_trees_learn_alike_over_several_tasks(spark, tmp_path, monkeypatch):
+    rows = _made_up_rows(spark)
+    params = boosting.TreeParams(max_depth=4, learning_rate=0.2, subsample=0.8, rounds=30)
+    fit = lambda: boosting.fit(rows, ["a", "b", "c"], "label", "id", params, _stage_store(tmp_path))
+    alone = fit()
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 250)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STAGE", 12)
+    spread = fit()
+    assert (alone.feature == spread.feature).all() and (alone.threshold == spread.threshold).all()
+    assert (alone.value == spread.value).all() and len(alone) == 30
+    boosting.save(spark, alone, str(tmp_path / "trees"))
+    read = boosting.load(spark, str(tmp_path / "trees"))
+    scored = {r.id: r.score for r in boosting.score(read, rows, ["a", "b", "c"], "id").collect()}
+    right = [(scored[r.id] > 0.5) == bool(r.label) for r in rows.collect()]
+    assert sum(right) > 560 and all(0 < s < 1 for s in scored.values())
+
+
+def test_first_tree_splits_where_brute_force_does():
+    draw = np.random.default_rng(5)
+    x, y = draw.integers(0, 9, (200, 2)).astype(float), draw.random(200) < 0.3
+    y |= x[:, 1] > 6
+    g, h = np.where(y, -0.7, 0.3), np.full(200, 0.21)
+    gain = lambda m: g[m].sum()**2 / (h[m].sum() + 1) + g[~m].sum()**2 / (h[~m].sum() + 1)
+    best = max((round(gain(x[:, f] <= t), 9), -f, -t) for f in range(2) for t in range(8))
+    borders = np.full((2, boosting.MOST_BINS), np.inf)
+    borders[:, :9] = np.arange(9)
+    nodes, at = boosting.grow_tree(x.T.astype(np.uint8), g * 2**24, h * 2**24, np.arange(200), boosting.TreeParams(max_depth=1),
+                                   borders, lambda sums: sums)
+    assert (-nodes["feature"][0], -nodes["threshold"][0]) == best[1:]
+    left = x[:, nodes["feature"][0]] <= nodes["threshold"][0]
+    assert (at == np.where(left, 1, 2)).all()
+    assert nodes["value"][1] == pytest.approx(-0.01 * g[left].sum() / (h[left].sum() + 1))
+
+
+def test_fitting_stops_when_validation_gets_no_better(spark, tmp_path):
+    rows = _made_up_rows(spark).withColumn("label", F.when(F.col("held_out"), 1 - F.col("label")).otherwise(F.col("label")))
+    params = boosting.TreeParams(max_depth=3, learning_rate=0.3, rounds=60)
+    trees = boosting.fit(rows, ["a", "b", "c"], "label", "id", params, _stage_store(tmp_path), held_out="held_out", patience=5)
+    assert 1 <= len(trees) <= 5  # validation labels are turned round, so every tree makes it worse
+    assert boosting.kept_rounds([5, 4, 3, 3, 6]) == 3
+
+
+def test_missing_values_and_single_labels(spark, tmp_path):
+    rows = _made_up_rows(spark).withColumn("a", F.when(F.col("label") == 0, F.col("a")))
+    params = boosting.TreeParams(max_depth=2, learning_rate=0.5, rounds=5)
+    trees = boosting.fit(rows, ["a"], "label", "id", params, _stage_store(tmp_path))
+    scores = {r.label: r.score for r in boosting.score(trees, rows, ["a"], "id").join(rows, "id").collect()}
+    assert scores[1] > 0.8 > 0.2 > scores[0]
+    with pytest.raises(ValueError, match="both labels"):
+        boosting.fit(rows.where("label = 1"), ["a"], "label", "id", params, _stage_store(tmp_path))
+
+
+def _shapley(value, m):
     phi = [0.0] * m
     for i in range(m):
         others = [j for j in range(m) if j != i]
         for k in range(m):
             for s in itertools.combinations(others, k):
                 weight = math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m)
-                phi[i] += weight * (value(0, set(s) | {i}) - value(0, set(s)))
+                phi[i] += weight * (value(set(s) | {i}) - value(set(s)))
     return phi
 
 
-def test_tree_shap_matches_brute_force():
-    import numpy as np
-    from ledgerlens.models.explain import expected_value, tree_contributions
-
-    def node(i, pred, cover, left=-1, right=-1, feature=-1, threshold=0.0):
-        return i, {"id": i, "prediction": pred, "cover": cover, "left": left, "right": right,
-                   "feature": feature, "threshold": threshold}
-
-    # a small tree that splits on feature 0 twice along one path
-    nodes = dict([
-        node(0, 0.0, 100, 1, 2, 0, 0.5), node(1, 0.0, 60, 3, 4, 1, 2.0), node(2, 0.0, 40, 5, 6, 0, 0.8),
-        node(3, 1.0, 45), node(4, -2.0, 15), node(5, 0.5, 10, 7, 8, 2, 1.0), node(6, 3.0, 30),
-        node(7, -1.0, 4), node(8, 2.0, 6),
-    ])
-    x = np.array([[0.2, 1.0, 0.0], [0.7, 5.0, 3.0], [0.9, 0.0, 0.0], [0.6, 3.0, 0.5]])
-    phi = tree_contributions(nodes, x)
-    for row in range(len(x)):
-        assert phi[row] == pytest.approx(_brute_force_shapley(nodes, x[row]), abs=1e-12)
-        leaf_value = _predict(nodes, x[row])
-        assert phi[row].sum() + expected_value(nodes) == pytest.approx(leaf_value, abs=1e-12)
-
-
-def _predict(nodes, x):
-    i = 0
-    while nodes[i]["left"] >= 0:
-        i = nodes[i]["left"] if x[nodes[i]["feature"]] <= nodes[i]["threshold"] else nodes[i]["right"]
-    return nodes[i]["prediction"]
-
-
-def test_reason_codes_cover_every_scored_payment(spark, sf0001, tmp_path, monkeypatch):
-    path = str(tmp_path / "model")
-    fit_rows = jobs.tree_training_table(spark, sf0001).where(F.col("split") != "test")
-    trees.fit_trees(fit_rows, trees.TreeParams(max_depth=3, learning_rate=0.1, rounds=3)).write().save(path)
-    model = PipelineModel.load(path)
-    monkeypatch.setattr(jobs, "tree_model_path", lambda *_: path)
-    monkeypatch.setattr(jobs, "saved_tree_model", lambda *_: model)
+def test_explanations_match_brute_force(spark, tmp_path):
+    rows = _made_up_rows(spark)
+    features = ["a", "b", "c"]
+    trees = boosting.fit(rows, features, "label", "id", boosting.TreeParams(max_depth=5, learning_rate=0.3, rounds=4), _stage_store(tmp_path))
+    x = np.array([[r.a, r.b, r.c] for r in rows.limit(40).collect()])
+    background = x[20:]
+
+    def along_paths(node, row, known):
+        if trees.left[node] < 0:
+            return trees.value[node]
+        children = trees.left[node], trees.right[node]
+        if trees.feature[node] in known:
+            return along_paths(children[int(row[trees.feature[node]] > trees.threshold[node])], row, known)
+        return sum(trees.cover[c] / (trees.cover[children[0]] + trees.cover[children[1]]) * along_paths(c, row, known) for c in children)
+
+    found, base = explain.contributions(trees, x[:6])
+    against, against_base = explain.contributions(trees, x[:6], background)
+    for row in range(6):
+        paths = lambda known: sum(along_paths(root, x[row], known) for root in trees.starts)
+        assert found[row] == pytest.approx(_shapley(paths, 3), abs=1e-6)
+        mixed = lambda known: trees.margins(np.where(np.isin(np.arange(3), list(known)), x[row], background)).mean()
+        assert against[row] == pytest.approx(_shapley(mixed, 3), abs=1e-9)
+    assert found.sum(axis=1) + base == pytest.approx(trees.margins(x[:6]), abs=1e-9)
+    assert against.sum(axis=1) + against_base == pytest.approx(trees.margins(x[:6]), abs=1e-9)
+
+
+def test_model_jobs_score_and_explain_every_payment(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "work_path", lambda _, name, unique=True, own=uuid.uuid4().hex, keep=jobs.work_path:
+                        keep(spark, f"{own}/{name}", unique))
+    few = boosting.TreeParams(max_depth=4, learning_rate=0.1, rounds=10)
+    monkeypatch.setattr(jobs.saved_tree_model, "__defaults__", (few,))
+    monkeypatch.setattr(jobs.tree_model_path, "__defaults__", (few,))
+    scored = {r.txn_id: r.score for r in jobs.score_transactions(spark, sf0001).collect()}
+    tested = {r.txn_id: r.score for r in jobs.train_boosted_trees(spark, sf0001).collect()}
+    assert 0 < len(tested) < len(scored) and tested == {txn: scored[txn] for txn in tested}
     last = jobs.reason_codes(spark, sf0001).where(F.col("position") == len(trees.TREE_FEATURES))
     explained = {r.txn_id: r.log_odds_so_far for r in last.collect()}
-    scored = {r.txn_id: r.log_odds for r in jobs.score_transactions(spark, sf0001).select(
-        "txn_id", F.log(F.col("score") / (1 - F.col("score"))).alias("log_odds")).collect()}
-    assert explained == pytest.approx(scored, abs=1e-9)
+    assert explained == pytest.approx({txn: math.log(s / (1 - s)) for txn, s in scored.items()}, abs=1e-9)
+    ranked = jobs.tune_boosted_trees(spark, sf0001, grid=[(3, 0.1, 1.0), (2, 0.1, 0.5)], patience=3, max_rounds=5).collect()
+    assert [r["rank"] for r in ranked] == [1, 2] and ranked[0].f1 >= ranked[1].f1 and all(r.best_round <= 5 for r in ranked)
 
 
 def test_tabular_network_tells_accounts_apart(spark, sf0001, tmp_path, monkeypatch):
