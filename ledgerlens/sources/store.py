@@ -74,11 +74,12 @@ def read_manifest(spark: SparkSession, root: str, version: int) -> dict[str, int
     return {r.part: r.version for r in rows.collect()}
 
 
-def _read_parts(spark: SparkSession, root: str, manifest: dict[str, int]) -> DataFrame:
+def read_parts(spark: SparkSession, root: str, manifest: dict[str, int], schema=PAYMENT_SCHEMA) -> DataFrame:
+    """The rows of the parts that a manifest names."""
     paths = [f"{version_path(root, v)}/{p}" for p, v in sorted(manifest.items())]
     if not paths:
-        return spark.createDataFrame([], PAYMENT_SCHEMA)
-    return spark.read.schema(PAYMENT_SCHEMA).parquet(*paths)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def store_versions(spark: SparkSession, root: str) -> list[int]:
@@ -91,12 +92,12 @@ def read_latest_rows(spark: SparkSession, root: str, below: int | None = None) -
     versions = [v for v in store_versions(spark, root) if below is None or v < below]
     if not versions:
         return spark.createDataFrame([], PAYMENT_SCHEMA)
-    return _read_parts(spark, root, read_manifest(spark, root, versions[-1]))
+    return read_parts(spark, root, read_manifest(spark, root, versions[-1]))
 
 
 def read_version_rows(spark: SparkSession, root: str, version: int) -> DataFrame:
     """Every row of one committed version of the payment store."""
-    return _read_parts(spark, root, read_manifest(spark, root, version))
+    return read_parts(spark, root, read_manifest(spark, root, version))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -118,10 +119,12 @@ def write_version(df: DataFrame, root: str, version: int, files_per_version: int
     return out
 
 
-def _write_parts(spark: SparkSession, rows: DataFrame, root: str, version: int,
-                 base: dict[str, int], touched: set[str]) -> None:
+def write_parts(spark: SparkSession, rows: DataFrame, root: str, version: int,
+                base: dict[str, int], touched: set[str], part: F.Column | None = None) -> None:
     """Write ``rows`` as the touched dates of ``version``, then its manifest.
 
+    ``part`` is the date that a row is filed under, by default its payment date.
+
     Rows are rebalanced on the date before the write: adaptive execution
     splits a busy date into tasks of the advisory partition size and merges
     quiet dates, so each task writes files of few dates and no task holds a
@@ -129,7 +132,7 @@ def _write_parts(spark: SparkSession, rows: DataFrame, root: str, version: int,
     of the manifest.
     """
     out = version_path(root, version)
-    (rows.withColumn(PART, F.col(DATE)).hint("rebalance", PART)
+    (rows.withColumn(PART, F.col(DATE) if part is None else part).hint("rebalance", PART)
      .write.mode("overwrite").partitionBy(PART).parquet(out))
     fs, path = filesystem(spark, out)
     written = {s.getPath().getName() for s in fs.listStatus(path)
@@ -166,18 +169,18 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame,
     below = [v for v in versions if v < version]
     base = read_manifest(spark, root, below[-1]) if below else {}
     batch = batch.select(*PAYMENT_COLUMNS)
-    stored = _read_parts(spark, root, base)
+    stored = read_parts(spark, root, base)
     moved = stored.join(batch.select(TXN_ID).distinct(), TXN_ID, "left_semi").select(DATE)
     days = moved.unionByName(batch.select(DATE)).distinct().collect()
     touched = {part_name(r[0]) for r in days}
-    stored_touched = _read_parts(spark, root, {p: v for p, v in base.items() if p in touched})
-    _write_parts(spark, merge_batch(stored_touched, batch), root, version, base, touched)
+    stored_touched = read_parts(spark, root, {p: v for p, v in base.items() if p in touched})
+    write_parts(spark, merge_batch(stored_touched, batch), root, version, base, touched)
     return version
 
 
 def ingest(spark: SparkSession, raw: DataFrame, root: str) -> int:
     """Build the store from scratch out of a full raw feed (version 1)."""
-    _write_parts(spark, latest_versions(raw.select(*PAYMENT_COLUMNS)), root, 1, {}, set())
+    write_parts(spark, latest_versions(raw.select(*PAYMENT_COLUMNS)), root, 1, {}, set())
     return 1
 
 
