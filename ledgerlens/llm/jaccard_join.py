@@ -1,4 +1,4 @@
-"""Joining documents whose word n-grams overlap, with a count-vector tree.
+"""Joining documents whose word n-grams overlap, with trees over count vectors.
 
 Two documents are linked when the Jaccard similarity of their sets of distinct
 word n-grams reaches a threshold. The join is exact:
@@ -9,14 +9,15 @@ word n-grams reaches a threshold. The join is exact:
    linked documents always have one in common.
 2. N-grams are hashed into groups, and a document becomes the point of its
    group counts. The sum of two points' coordinate minima bounds the overlap.
-3. The most complete document under each entry key gathers its near copies.
-   These clusters are the leaves of a tree: a leaf's box holds the largest
-   count per group and the smallest size. Pairs of leaves under one key are
-   opened only if their boxes could hold a link, pairs of points only if their
-   own bound allows one, and the pairs that survive are verified on the sets.
-
-Large clusters of near copies are thus compared with their centre and with
-other clusters, never pair by pair within.
+3. The most complete document under each entry key is compared with all others
+   there, which already joins most near copies to one component.
+4. The points under each key that still has several components form a tree (an
+   R-tree, see ``vector_tree``), which is joined with itself. Pairs that its bounds
+   and the components leave are verified on the sets: a few for two components at
+   first, and more in further rounds while they stay apart. The last round holds
+   nothing back, so no link between components is lost.
+
+Large groups of near copies are thus compared with one of them, never pair by pair.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .stored import checkpointed, stored
+from .vector_tree import possible_pairs
 from .words import SPACED, Words, iter_words, runs
 
 GROUPS = 16
@@ -41,6 +43,10 @@ FREQUENT_SALTS = 256
 #: N-grams that a task holds before it passes them on, and those counted together later.
 COUNTED_AT_ONCE = 2_000_000
 BUCKET_NGRAMS = 1_000_000
+#: Points whose trees a task joins together; one key's points stay together.
+POINTS_AT_ONCE = 500_000
+#: Pairs verified for two components under one key, round by round; the last round verifies all that are left.
+PAIRS_PER_ROUND = (4, 256, None)
 
 
 def _distinct_ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,54 +232,67 @@ def _with_counts(sets: DataFrame) -> DataFrame:
     return sets.withColumn("counts", F.array(*[group(g) for g in range(GROUPS)]))
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether the summed coordinate minima of two points or boxes leave room for a link."""
-    bound = sum((F.least(F.col(f"{a}_counts")[g], F.col(f"{b}_counts")[g]) for g in range(GROUPS)), F.lit(0))
-    return bound * (100 + percent) >= (F.col(f"{a}_n") + F.col(f"{b}_n")) * percent
-
-
 def _prefixed(df: DataFrame, side: str) -> DataFrame:
     return df.select(F.col("set").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in df.columns if c != "set"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose similarity reaches the threshold."""
-    points = sets.select("set", "n", "counts")
-    close = (pairs.join(_prefixed(points, "a"), "a").join(_prefixed(points, "b"), "b")
-             .where(_may_link("a", "b", percent)).select("a", "b"))
     whole = sets.select("set", "n", "ngrams")
     overlap = F.size(F.array_intersect("a_ngrams", "b_ngrams"))
-    return (close.join(_prefixed(whole, "a"), "a").join(_prefixed(whole, "b"), "b")
+    return (pairs.join(_prefixed(whole, "a"), "a").join(_prefixed(whole, "b"), "b")
             .where(overlap * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b"))
 
 
-def _cluster_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect every component: first around centres, then between the clusters found."""
+def _tree_join(percent: int, most: int | None):
+    """Join the tree of each key with itself; a row without sets tells that pairs were held back."""
+    def joined(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.combine_chunks()
+        sets = table["set"].to_numpy()
+        counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+        a, b, more = possible_pairs(table["key"].to_numpy(), table["leaf"].to_numpy(), table["n"].to_numpy(), counts, percent, most)
+        pairs = np.unique(np.sort(np.stack((sets[a], sets[b]), axis=1), axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        if more:
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 2, names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= POINTS_AT_ONCE:
+                table = pa.Table.from_batches(held)
+                keys = table["key"].to_numpy()
+                whole = int(np.argmax(keys == keys[-1]))  # the last key may go on
+                if whole:
+                    yield from joined(table.slice(0, whole))
+                    held, rows = table.slice(whole).to_batches(), rows - whole
+        if rows:
+            yield from joined(pa.Table.from_batches(held))
+    return run
+
+
+def _component_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect every component: around the centre of each key first, then between components."""
     entries = sets.select("set", "n", F.size("ngrams").alias("shared"), F.explode("keys").alias("key"))
     centres = entries.groupBy("key").agg(
         F.max(F.struct((F.col("shared") / F.col("n")).alias("share"), "n", "set"))["set"].alias("b"))
     around = (entries.join(centres, "key").where("set <> b")
               .select(F.col("set").alias("a"), "b").distinct())
     links = checkpointed(_verified(around, sets, percent))
-
-    clusters = connected_components(links)
-    leaves = checkpointed(
-        sets.select("set", "n", "counts").join(clusters, F.col("set") == F.col("node"), "left")
-        .select("set", "n", "counts", F.coalesce("component", "set").alias("leaf")))
-    boxes = leaves.groupBy(F.col("leaf").alias("set")).agg(
-        F.min("n").alias("n"), F.array(*[F.max(F.col("counts")[g]) for g in range(GROUPS)]).alias("counts"))
-    entries = checkpointed(entries.select("set", "key").join(leaves.select("set", "leaf"), "set"))
-    under = entries.select("key", "leaf").distinct()
-    open_pairs = (
-        under.select("key", F.col("leaf").alias("a")).join(under.select("key", F.col("leaf").alias("b")), "key")
-        .where("a < b").select("a", "b").distinct()
-        .join(_prefixed(boxes, "a"), "a").join(_prefixed(boxes, "b"), "b")
-        .where(_may_link("a", "b", percent)).select(F.col("a").alias("leaf"), F.col("b").alias("other")))
-    between = (
-        entries.join(open_pairs, "leaf").select("key", F.col("other").alias("leaf"), F.col("set").alias("a"))
-        .join(entries.select("key", "leaf", F.col("set").alias("b")), ["key", "leaf"])
-        .select("a", "b").distinct())
-    return links.unionByName(checkpointed(_verified(between, sets, percent)))
+    for most in PAIRS_PER_ROUND:
+        leaves = (sets.select("set", "n", "counts", "keys").join(connected_components(links), F.col("set") == F.col("node"), "left")
+                  .select("set", "n", "counts", F.coalesce("component", "set").alias("leaf"), F.explode("keys").alias("key")))
+        points = stored(leaves, "ngram-entries")
+        open_keys = points.groupBy("key").agg(F.min("leaf").alias("low"), F.max("leaf").alias("high")).where("low < high").select("key")
+        under = (points.join(open_keys, "key").select("key", "leaf", "set", "n", "counts")
+                 .repartition("key").sortWithinPartitions("key", "leaf", "n"))
+        pairs = checkpointed(under.mapInArrow(_tree_join(percent, most), "a long, b long").distinct())
+        links = checkpointed(links.unionByName(_verified(pairs.where("a is not null"), sets, percent)))
+        if pairs.where("a is null").isEmpty():
+            break
+    return links
 
 
 def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -306,7 +325,7 @@ def ngram_jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = stored(_candidates(shared, rows.select("row", "n").distinct(), percent), "ngram-sets")
     distinct_sets = found.groupBy("set").agg(F.min(F.struct("n", "ngrams", "keys")).alias("s")).select("set", "s.*")
     sets = stored(_with_counts(distinct_sets), "ngram-points")
-    clusters = connected_components(_cluster_links(sets, percent))
+    clusters = connected_components(_component_links(sets, percent))
     member = (found.select("row", "set").distinct()
               .join(clusters, F.col("set") == F.col("node"), "left")
               .select("row", F.coalesce("component", "set").alias("component")))

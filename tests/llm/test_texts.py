@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerlens.llm import decontamination, id_coder, jaccard_join, language, phrase_index, quality, toxicity
+from ledgerlens.llm import decontamination, id_coder, jaccard_join, language, phrase_index, quality, toxicity, vector_tree
 from ledgerlens.llm.words import ALPHANUMERIC, SPACED, iter_words
 
 SCHEMA = "doc_id long, text string, n long, component string"
@@ -141,3 +141,21 @@ def test_language_filter(spark):
     assert found[1]["score"] > 0.8 and found[3]["score"] == 0
 
 
+
+
+@pytest.mark.parametrize("most", [None, 2])
+def test_tree_join_leaves_out_only_impossible_pairs(most):
+    draw = np.random.default_rng(8)
+    key = np.sort(draw.choice([1, 2, 3, 9], 300, p=[0.7, 0.2, 0.09, 0.01]))
+    component, counts = draw.integers(0, 6, 300), (draw.poisson(9, (5, 16))[draw.integers(0, 5, 300)] + draw.poisson(0.8, (300, 16))).astype(np.int32)
+    size = counts.sum(axis=1) + draw.integers(0, 3, 300)
+    a, b, more = vector_tree.possible_pairs(key, component, size, counts, 80, most)
+    expected = {(i, j) for i in range(300) for j in range(i + 1, 300) if key[i] == key[j] and component[i] != component[j]
+                and np.minimum(counts[i], counts[j]).sum() * 180 >= (size[i] + size[j]) * 80}
+    found = set(zip(a.tolist(), b.tolist()))
+    assert len(found) == len(a) and expected
+    if most is None:
+        assert found == expected and not more
+    else:
+        group = lambda pair: (key[pair[0]], *sorted(component[list(pair)]))
+        assert found < expected and more and set(map(group, found)) == set(map(group, expected))
