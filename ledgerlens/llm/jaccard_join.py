@@ -13,9 +13,9 @@ word n-grams reaches a threshold. The join is exact:
    there, which already joins most near copies to one component.
 4. The points under each key that still has several components form a tree (an
    R-tree, see ``vector_tree``), which is joined with itself. Pairs that its bounds
-   and the components leave are verified on the sets: a few for two components at
-   first, and more in further rounds while they stay apart. The last round holds
-   nothing back, so no link between components is lost.
+   and the components leave are verified on the sets: the likeliest few of each
+   component at first, and more in further rounds, when most have grown together.
+   The last round holds nothing back, so no link between components is lost.
 
 Large groups of near copies are thus compared with one of them, never pair by pair.
 """
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .stored import checkpointed, stored
-from .vector_tree import possible_pairs
+from .vector_tree import best_of_each, possible_pairs
 from .words import SPACED, Words, iter_words, runs
 
 GROUPS = 16
@@ -45,8 +45,8 @@ COUNTED_AT_ONCE = 2_000_000
 BUCKET_NGRAMS = 1_000_000
 #: Points whose trees a task joins together; one key's points stay together.
 POINTS_AT_ONCE = 500_000
-#: Pairs verified for two components under one key, round by round; the last round verifies all that are left.
-PAIRS_PER_ROUND = (4, 256, None)
+#: Pairs that a task proposes for each component, round by round; the last round verifies all that are left.
+PAIRS_PER_ROUND = (2, 8, 64, None)
 
 
 def _distinct_ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -250,10 +250,13 @@ def _tree_join(percent: int, most: int | None):
         table = table.combine_chunks()
         sets = table["set"].to_numpy()
         counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
-        a, b, more = possible_pairs(table["key"].to_numpy(), table["leaf"].to_numpy(), table["n"].to_numpy(), counts, percent, most)
-        pairs = np.unique(np.sort(np.stack((sets[a], sets[b]), axis=1), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-        if more:
+        leaf = table["leaf"].to_numpy()
+        a, b, room = possible_pairs(table["key"].to_numpy(), leaf, table["n"].to_numpy(), counts, percent)
+        # two sets often meet under many keys
+        pairs, first = np.unique(np.sort(np.stack((sets[a], sets[b]), axis=1), axis=1), axis=0, return_index=True)
+        now = np.ones(len(pairs), dtype=bool) if most is None else best_of_each(leaf[a[first]], leaf[b[first]], room[first], most)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[now, 0]), pa.array(pairs[now, 1])], names=["a", "b"])
+        if not now.all():
             yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 2, names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,13 +48,11 @@ def _room(level: _Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarr
     return overlap * (100 + percent) - (level.size[a] + level.size[b]) * percent
 
 
-def possible_pairs(key: np.ndarray, component: np.ndarray, size: np.ndarray, counts: np.ndarray, percent: int,
-                   most: int | None) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Pairs of points under one key that may link two components.
+def possible_pairs(key: np.ndarray, component: np.ndarray, size: np.ndarray, counts: np.ndarray,
+                   percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of points under one key that may link two components, and how much room each has for a link.
 
-    Points come sorted by key. With ``most``, only so many pairs are returned for two
-    components under a key, those with most room for a link; the last value tells
-    whether any was held back.
+    Points come sorted by key.
     """
     none = np.zeros(len(key), dtype=np.int64)
     levels = [_Level(key, size.astype(np.int64), counts, component, component, none, none)]
@@ -83,12 +81,16 @@ def possible_pairs(key: np.ndarray, component: np.ndarray, size: np.ndarray, cou
             part = PAIRS_AT_ONCE // FANOUT**2
             waiting += [(depth - 1, i[s:s + part], j[s:s + part]) for s in range(0, len(i), part)]
     i, j, room = (np.concatenate(column) for column in zip(*found))
-    if most is None or not len(i):
-        return i, j, False
-    low, high = np.minimum(component[i], component[j]), np.maximum(component[i], component[j])
-    order = np.lexsort((-room, high, low, key[i]))
-    i, j, low, high = i[order], j[order], low[order], high[order]
-    own = key[i]
-    begins = np.flatnonzero(np.concatenate(([True], (own[1:] != own[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))))
-    rank = np.arange(len(i)) - np.repeat(begins, np.diff(np.append(begins, len(i))))
-    return i[rank < most], j[rank < most], bool((rank >= most).any())
+    return i, j, room / np.maximum(size[i] + size[j], 1)
+
+
+def best_of_each(a: np.ndarray, b: np.ndarray, room: np.ndarray, most: int) -> np.ndarray:
+    """Which pairs of components are among the ``most`` with most room of either one."""
+    pair = np.tile(np.arange(len(a)), 2)
+    owner = np.concatenate((a, b))
+    order = np.lexsort((-room[pair], owner))
+    begins = np.flatnonzero(np.concatenate(([True], owner[order][1:] != owner[order][:-1]))) if len(order) else np.zeros(0, int)
+    rank = np.arange(len(order)) - np.repeat(begins, np.diff(np.append(begins, len(order))))
+    keep = np.zeros(len(a), dtype=bool)
+    keep[pair[order[rank < most]]] = True
+    return keep

@@ -143,19 +143,20 @@ def test_language_filter(spark):
 
 
 
-@pytest.mark.parametrize("most", [None, 2])
-def test_tree_join_leaves_out_only_impossible_pairs(most):
+def test_tree_join_leaves_out_only_impossible_pairs():
     draw = np.random.default_rng(8)
     key = np.sort(draw.choice([1, 2, 3, 9], 300, p=[0.7, 0.2, 0.09, 0.01]))
-    component, counts = draw.integers(0, 6, 300), (draw.poisson(9, (5, 16))[draw.integers(0, 5, 300)] + draw.poisson(0.8, (300, 16))).astype(np.int32)
+    component = draw.integers(0, 6, 300)
+    counts = (draw.poisson(9, (5, 16))[draw.integers(0, 5, 300)] + draw.poisson(0.8, (300, 16))).astype(np.int32)
     size = counts.sum(axis=1) + draw.integers(0, 3, 300)
-    a, b, more = vector_tree.possible_pairs(key, component, size, counts, 80, most)
+    a, b, room = vector_tree.possible_pairs(key, component, size, counts, 80)
     expected = {(i, j) for i in range(300) for j in range(i + 1, 300) if key[i] == key[j] and component[i] != component[j]
                 and np.minimum(counts[i], counts[j]).sum() * 180 >= (size[i] + size[j]) * 80}
-    found = set(zip(a.tolist(), b.tolist()))
-    assert len(found) == len(a) and expected
-    if most is None:
-        assert found == expected and not more
-    else:
-        group = lambda pair: (key[pair[0]], *sorted(component[list(pair)]))
-        assert found < expected and more and set(map(group, found)) == set(map(group, expected))
+    assert expected and len(a) == len(expected) and set(zip(a.tolist(), b.tolist())) == expected and room.min() >= 0
+
+
+def test_each_component_proposes_its_likeliest_pairs():
+    a, b, room = np.array([1, 1, 1, 2, 5]), np.array([2, 3, 4, 3, 6]), np.array([0.9, 0.8, 0.7, 0.1, 0.0])
+    assert vector_tree.best_of_each(a, b, room, 1).tolist() == [True, True, True, False, True]
+    assert vector_tree.best_of_each(a, b, room, 2).all()
+    assert vector_tree.best_of_each(a[:0], b[:0], room[:0], 1).tolist() == []
