@@ -27,6 +27,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 0
 #: Slots of the table of known pieces, as a power of two, and the ids that it may point to before it starts afresh.
 KNOWN_BITS, KNOWN_IDS = 20, 8_000_000
+LEARNED_AT_ONCE = 4096
 
 SEGMENT = ("shard int, segment int, doc_ids array<long>, lengths array<long>, ids array<int>, starts array<int>, "
            "blocks array<struct<n:int,crc32:long,data:binary>>")
@@ -57,11 +58,14 @@ class CachedEncoder:
         self.bounds, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
     def _learn(self, texts: list[str]) -> None:
-        """Append the ids of some pieces."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(counts)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))))
+        """Append the ids of some pieces, a few thousand at a time, as the tokenizer's results are large."""
+        counts, ids = [], [self.ids]
+        for start in range(0, len(texts), LEARNED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[start:start + LEARNED_AT_ONCE], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(counts[-1].sum())))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(counts))))
+        self.ids = np.concatenate(ids)
 
     def _places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where the ids of each piece are remembered; new ones are encoded first."""
