@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import metrics as M
-from ledgerlens.operators.splits import add_date_split
+from ledgerlens.operators.splits import add_date_split, snapshot_split
+from ledgerlens.plans.graph import SPLIT_BY_SNAPSHOT_SQL, Snapshots
 from ledgerlens.plans.reference_sql import SPLIT_CTE, with_current
 from ledgerlens.schema import LABEL, TXN_ID
 from ledgerlens.session import work_path
@@ -240,6 +241,28 @@ SELECT model, split, avg(a * pow(1 - pt, 2) * -ln(pt)) AS focal_loss FROM (
 """
 
 
+def snapshot_focal_loss(spark: SparkSession, tables_dir: str, alpha: float = 0.25) -> DataFrame:
+    """Focal loss as a graph model meets it in training: one weight for both classes, every snapshot counting alike.
+
+    Averaged within each seven-day snapshot first, then over the snapshots of a split with a scored payment.
+    """
+    snaps = Snapshots(spark, tables_dir)
+    windows = snaps.assigned.select(TXN_ID, "window_start", snapshot_split("window_index", len(snaps.starts)).alias("split"))
+    scored = scored_payments(spark, tables_dir).drop("split").join(windows, TXN_ID)
+    per_snapshot = M.focal_loss(scored, [*KEYS, "window_start"], alpha_pos=alpha, alpha_neg=alpha)
+    return per_snapshot.groupBy(*KEYS).agg(F.count("*").alias("n_snapshots"), F.avg("focal_loss").alias("focal_loss"))
+
+
+SNAPSHOT_FOCAL_LOSS_SQL = SPLIT_BY_SNAPSHOT_SQL.replace("\nSELECT window_start", ",\nparts AS (SELECT window_start", 1).rstrip() \
+    + ")," + SCORED_CTE + """,
+losses AS (
+  SELECT s.model, p.split, a.window_start, avg(0.25 * pow(1 - pt, 2) * -ln(pt)) AS loss
+  FROM (SELECT *, least(greatest(CASE WHEN label = 1 THEN score ELSE 1 - score END, 1e-15), 1 - 1e-15) AS pt FROM scored) s
+  JOIN assigned a USING (txn_id) JOIN parts p USING (window_start) GROUP BY ALL)
+SELECT model, split, count(*) AS n_snapshots, avg(loss) AS focal_loss FROM losses GROUP BY model, split
+"""
+
+
 def evaluation_report(scored: DataFrame) -> DataFrame:
     """Validation-frozen F2 threshold per model; threshold and ranking metrics on validation and test."""
     best = M.best_threshold(scored.where(F.col("split") == "validation"), ["model"])

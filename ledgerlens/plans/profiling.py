@@ -6,18 +6,21 @@ answer in DuckDB SQL for the tests.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import arrow_pair, normalize_location, time_part, trim_blank, valid_time_text
 from ledgerlens.models.trees import MISSING_TIME
 from ledgerlens.operators import features as feat
+from ledgerlens.operators.cycles import add_cycle_counts
 from ledgerlens.operators.ordering import exact_medians
 from ledgerlens.operators.profile import (
-    correlation, first_seen_codes, nearest_rank_quantiles, null_profile, prune_inputs, top_k,
+    correlation, correlations, first_seen_codes, nearest_rank_quantiles, null_profile, prune_inputs, top_k,
 )
-from ledgerlens.plans.features import feature_table
-from ledgerlens.plans.reference_sql import VALID_TIME_SQL, with_current
+from ledgerlens.operators.splits import add_date_split
+from ledgerlens.plans.features import MONTHLY_CYCLE_COUNTS_SQL, feature_table
+from ledgerlens.plans.reference_sql import SPLIT_CTE, VALID_TIME_SQL, with_current
 from ledgerlens.schema import (
     AMOUNT, DATE, LABEL, PAY_CCY, PAYMENT_COLUMNS, PAYMENT_TYPE, RECEIVER, RECEIVER_LOC, RECV_CCY, SENDER,
     SENDER_LOC, TIME, TXN_ID, TYPOLOGY,
@@ -433,6 +436,36 @@ MODEL_INPUTS = [AMOUNT, "year", "month", "day_of_month", "day_of_week", "day_of_
                 "daily_sender_transaction", "weekly_sender_transaction", "circular_transaction_count"]
 
 
+def model_input_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlations of every two engineered model inputs, and of each with the label, on training payments.
+
+    Payments with a null in any input are left out; a constant column's correlations are null.
+    """
+    columns = [*MODEL_INPUTS, LABEL]
+    table = add_date_split(feature_table(load_current_payments(spark, tables_dir)))
+    r = correlations(table.where(F.col("split") == "train"), columns)
+    pairs = [(a, b, None if np.isnan(r[i, j]) else float(r[i, j]))
+             for i, a in enumerate(columns) for j, b in enumerate(columns) if i < j]
+    return spark.createDataFrame(pairs, "feature_a string, feature_b string, r double")
+
+
+def cycle_count_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many training payments have each cycle count of at least 1."""
+    payments = load_current_payments(spark, tables_dir).select(TXN_ID, SENDER, RECEIVER, DATE)
+    # cycles are those of all payments; the split only chooses whose counts are reported
+    return (add_date_split(add_cycle_counts(payments))
+            .where((F.col("split") == "train") & (F.col("circular_transaction_count") > 0))
+            .groupBy("circular_transaction_count").agg(F.count("*").alias("n_rows")))
+
+
+CYCLE_COUNT_FREQUENCIES_SQL = MONTHLY_CYCLE_COUNTS_SQL.replace(
+    "\nSELECT c.txn_id", ",\ncycles AS (SELECT c.txn_id", 1).rstrip() + ")," + SPLIT_CTE + """
+SELECT circular_transaction_count, count(*) AS n_rows
+FROM cycles JOIN splits USING (txn_id) WHERE split = 'train' AND circular_transaction_count > 0
+GROUP BY circular_transaction_count
+"""
+
+
 def prune_collinear(spark: SparkSession, tables_dir: str, cutoff: float = 0.9) -> DataFrame:
     """Keep each engineered model input unless it correlates beyond ``cutoff`` with an earlier kept input."""
     # payments without a valid time count too, with the value the tree model gives them

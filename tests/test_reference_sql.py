@@ -40,3 +40,17 @@ def test_feature_table_agrees_with_feature_jobs(spark, sf0001):
         cols = [F.round(c, 6).alias(c) if types[c] == "double" else F.col(c) for c in part.columns]
         a, b = table.select(*cols), part.select(*cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job.__name__
+
+
+def test_model_input_correlations(spark, sf0001):
+    import numpy as np
+    from ledgerlens.operators.splits import add_date_split
+    table = add_date_split(features.build_feature_table(spark, sf0001)).where("split = 'train'")
+    columns = [*profiling.MODEL_INPUTS, "Is_laundering"]
+    with np.errstate(all="ignore"):
+        expected = table.select(*columns).toPandas().dropna().astype(float).corr()
+    found = profiling.model_input_correlations(spark, sf0001).collect()
+    assert [(r.feature_a, r.feature_b) for r in found] == [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    for r in found:
+        e = expected.loc[r.feature_a, r.feature_b]
+        assert (r.r is None and np.isnan(e)) or r.r == pytest.approx(e, abs=1e-9), r
