@@ -11,13 +11,13 @@ import hashlib
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.models import boosting, explain
+from ledgerlens.models import boosting, explain, network
 from ledgerlens.models.boosting import TreeParams, Trees
 from ledgerlens.models import trees as TR
 from ledgerlens.operators import graph as G
@@ -134,45 +134,27 @@ def tune_boosted_trees(spark: SparkSession, tables_dir: str, grid=TREE_GRID, pat
                                       "precision double, recall double, f1 double, seconds double, rank int")
 
 
-# The network reads its inputs in dense blocks of at most so many values (32 MB).
-NETWORK_BLOCK_VALUES = 4_194_304
-
-
-def train_tabular_network(spark: SparkSession, tables_dir: str, seed: int = 42, hidden=(32, 16),
-                          max_iter: int = 100) -> DataFrame:
+def train_tabular_network(spark: SparkSession, tables_dir: str, seed: int = 42, rounds: int = 10) -> DataFrame:
     """Neural classifier on encoded inputs, trained on a class-rebalanced resample of train rows.
 
-    Categorical codes, the accounts' fitted hash buckets among them, are one-hot encoded,
-    numeric inputs are standardized with train statistics; the network is
-    MLlib's multilayer perceptron. The F2 threshold is chosen on validation
-    over 0.10 to 0.85. Encoder and model are saved next to the scores.
+    Categorical codes, the accounts' fitted hash buckets among them, look up
+    their weights in a table; numeric inputs are standardized with train
+    statistics. The F2 threshold is chosen on validation over 0.10 to 0.85.
+    Encoder and weights are saved next to the scores.
     """
     table, encoder = encoded_inputs(spark, tables_dir)
-    encoded = encoder.transform(table).select(TXN_ID, "split", F.col(LABEL).alias("label"), "cat", "num")
-    cat_cols = [f"c{i}" for i in range(len(encoder.hashed) + len(encoder.categorical))]
-    inputs = encoded.withColumns({c: F.col("cat")[i].cast("double") for i, c in enumerate(cat_cols)}) \
-        .withColumn("numv", array_to_vector("num"))
-    onehot = OneHotEncoder(inputCols=cat_cols, outputCols=[f"{c}_oh" for c in cat_cols], dropLast=False,
-                           handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cat_cols] + ["numv"], outputCol="features")
-    oh_model = onehot.fit(inputs.where(F.col("split") == "train"))
-    prepared = assembler.transform(oh_model.transform(inputs)).select(TXN_ID, "split", "label", "features").checkpoint()
-    train = prepared.where(F.col("split") == "train")
-    draws = S.weighted_resample(train.select(TXN_ID, F.col("label").alias(LABEL)), seed)
-    resampled = draws.join(train, TXN_ID).select("features", F.col("label").cast("double").alias("label"))
-    width = len(prepared.first().features)
-    block = max(1, min(512, NETWORK_BLOCK_VALUES // width))
-    mlp = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], maxIter=max_iter, blockSize=block,
-                                         seed=seed, labelCol="label", featuresCol="features")
-    model = mlp.fit(resampled)
-    held = prepared.where(F.col("split").isin("validation", "test"))
-    scored = model.transform(held).select(TXN_ID, "split", "label",
-                                          vector_to_array("probability")[1].alias("score"))
+    inputs = encoder.transform(table).select(TXN_ID, "split", F.col(LABEL).alias("label"), network.input_codes("cat").alias("codes"),
+                                             F.col("num").alias("numbers")).checkpoint()
+    train = inputs.where(F.col("split") == "train")
+    draws = S.weighted_resample(train.select(TXN_ID, F.col("label").alias(LABEL)), seed).select("draw", TXN_ID)
+    numbers = len(encoder.numeric)
+    out = work_path(spark, "tabular_network")
+    network.fit(draws.join(train, TXN_ID), "draw", numbers, seed, rounds).write.mode("overwrite").parquet(f"{out}/weights")
+    held = inputs.where(F.col("split").isin("validation", "test"))
+    scored = network.score(spark.read.parquet(f"{out}/weights"), held, TXN_ID, numbers, seed)
+    scored = held.select(TXN_ID, "split", "label").join(scored, TXN_ID).checkpoint()
     best = M.best_threshold(scored.where(F.col("split") == "validation").withColumn("_all", F.lit(1)), ["_all"],
                             M.default_grid(0.10, 0.85, 0.05)).first()
-    out = work_path(spark, "tabular_network")
-    model.write().overwrite().save(f"{out}/model")
-    oh_model.write().overwrite().save(f"{out}/onehot")
     spark.createDataFrame([(encoder.to_json(), float(best.threshold))], "encoder string, threshold double") \
         .coalesce(1).write.mode("overwrite").json(f"{out}/encoder")
     result = scored.select(TXN_ID, "split", "score", F.lit(float(best.threshold)).alias("threshold"))

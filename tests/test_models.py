@@ -8,10 +8,10 @@ import uuid
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.sql import functions as F
 
-from ledgerlens.models import boosting, explain, jobs, trees
+from ledgerlens.models import boosting, explain, jobs, network, trees
+from ledgerlens.operators import metrics
 from ledgerlens.sources.payments import load_current_payments
 
 
@@ -137,13 +137,57 @@ def test_model_jobs_score_and_explain_every_payment(spark, sf0001, monkeypatch):
     assert [r["rank"] for r in ranked] == [1, 2] and ranked[0].f1 >= ranked[1].f1 and all(r.best_round <= 5 for r in ranked)
 
 
-def test_tabular_network_tells_accounts_apart(spark, sf0001, tmp_path, monkeypatch):
+def test_network_learns_codes_and_numbers_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(network, "ROWS_PER_BLOCK", 1000)
+    draw = np.random.default_rng(6)
+    account, kind, x = draw.integers(0, 40, 4000), draw.integers(0, 3, 4000), draw.normal(size=4000)
+    # made-up rule: every third account is suspicious, save for one kind of payment, as are high numbers
+    label = ((account % 3 == 0) & (kind != 1)) | (x > 1.5)
+    rows = spark.createDataFrame([(i, [int(a), int(k)], [float(v)], int(y)) for i, (a, k, v, y) in enumerate(zip(account, kind, x, label))],
+                                 "id long, cat array<int>, numbers array<double>, label int")
+    rows = rows.withColumn("codes", network.input_codes("cat"))
+    train, held = rows.where("id < 3000"), rows.where("id >= 3000")
+    weights = network.fit(train, "id", 1)
+    scored = {r.id: r.score for r in network.score(weights, held, "id", 1).collect()}
+    assert len(scored) == 1000
+    assert np.mean([(scored[i] >= 0.5) == label[i] for i in scored]) > 0.93
+    again = network.fit(train.repartition(3), "id", 1)
+    assert again.exceptAll(weights).count() == 0
+    # codes that training never met add nothing
+    unseen = held.withColumn("codes", F.transform("codes", lambda c: c + 1000))
+    assert all(0 <= r.score <= 1 for r in network.score(weights, unseen, "id", 1).collect())
+    assert network.score(weights, held.limit(0), "id", 1).count() == 0
+
+
+def test_network_gradients(monkeypatch):
+    monkeypatch.setattr(network, "LEARNING_RATE", 1.0)
+    draw = np.random.default_rng(2)
+    layers = network.Layers(3)
+    n = len(layers.codes)
+    table = np.vstack([layers.start(1), draw.normal(size=(5, network.HIDDEN[0]))])
+    codes, numbers, labels = draw.integers(n, n + 5, (8, 2)), draw.normal(size=(8, 3)), draw.integers(0, 2, 8)
+
+    def loss(t):
+        p = network._forward(t, layers.views(t[:n]), codes, numbers)[2]
+        return -np.mean(np.where(labels == 1, np.log(p), np.log(1 - p)))
+
+    changed, squares = table.copy(), np.zeros_like(table)
+    network._learn(changed, squares, layers, codes, numbers, labels)
+    for row, column in [(0, 3), (n - 2, 1), (5, 7), *[(n + i, 4) for i in range(5)]]:
+        up, down = table.copy(), table.copy()
+        up[row, column] += 1e-6
+        down[row, column] -= 1e-6
+        slope = (loss(up) - loss(down)) / 2e-6
+        assert squares[row, column] == pytest.approx(slope ** 2, rel=1e-3, abs=1e-12)
+
+
+def test_tabular_network_ranks_later_payments(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "work_path", lambda *_: str(tmp_path))
-    scores = jobs.train_tabular_network(spark, sf0001, max_iter=20).collect()
-    assert {r.split for r in scores} == {"validation", "test"} and all(0.0 <= r.score <= 1.0 for r in scores)
-    # 131 senders and 156 receivers in training have 256 buckets each
-    sender, receiver = OneHotEncoderModel.load(str(tmp_path / "onehot")).categorySizes[:2]
-    assert 131 < sender <= 256 and 156 < receiver <= 256
+    scores = jobs.train_tabular_network(spark, sf0001)
+    assert {r.split for r in scores.select("split").distinct().collect()} == {"validation", "test"}
+    labelled = scores.join(load_current_payments(spark, sf0001).select("txn_id", F.col("Is_laundering").alias("label")), "txn_id")
+    area = {r.split: r.roc_auc for r in metrics.ranking_metrics(labelled, ["split"]).collect()}
+    assert all(a is None or a > 0.5 for a in area.values()), area
 
 
 def test_feature_context_gives_the_same_features(spark, sf0001):
