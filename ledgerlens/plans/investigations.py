@@ -9,7 +9,8 @@ from ledgerlens.functions.columns import exact_sum
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.trails import onward_payments, trails
 from ledgerlens.plans import evaluation
-from ledgerlens.schema import AMOUNT, RECEIVER, SENDER, TXN_ID
+from ledgerlens.plans.reference_sql import with_current
+from ledgerlens.schema import AMOUNT, DATE, RECEIVER, SENDER, TXN_ID
 from ledgerlens.sources.payments import load_current_payments
 
 MAX_GAP_HOURS = 120
@@ -79,3 +80,46 @@ def recall_by_typology(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.coalesce(exact_sum(F.when(~F.coalesce(caught, F.lit(False)), F.col(AMOUNT))), F.lit(0.0)).alias("missed_amount"))
             .select("model", "split", "Laundering_type", "n_positive", "n_caught",
                     (F.col("n_caught") / F.col("n_positive")).alias("recall"), "missed_amount"))
+
+
+def scatter_gather(payments: DataFrame) -> DataFrame:
+    """Per month, the pairs of accounts between which two or more others carry money.
+
+    A carrier is paid by the source and pays the destination on the same or a
+    later day. Parallel payments are added up first, and accounts that pay or
+    are paid by one account only can't be a source or destination, so they
+    leave before carriers are matched. The work grows with what a carrier's
+    payers times its payees come to.
+    """
+    moved = payments.where(F.col(SENDER) != F.col(RECEIVER))
+    links = (moved.groupBy(F.trunc(DATE, "month").alias("month"), F.col(SENDER).alias("payer"), F.col(RECEIVER).alias("payee"))
+             .agg(F.min(DATE).alias("first_day"), F.max(DATE).alias("last_day"), exact_sum(AMOUNT).alias("amount")))
+    several = lambda side: links.groupBy("month", side).agg(F.count("*").alias("n")).where("n > 1").select("month", side)
+    scattered = links.join(several("payer"), ["month", "payer"], "left_semi").select(
+        "month", F.col("payer").alias("source"), F.col("payee").alias("carrier"), "first_day", F.col("amount").alias("paid_in"))
+    gathered = links.join(several("payee"), ["month", "payee"], "left_semi").select(
+        "month", F.col("payer").alias("carrier"), F.col("payee").alias("destination"), "last_day", F.col("amount").alias("paid_out"))
+    carried = scattered.join(gathered, ["month", "carrier"]).where("first_day <= last_day and source <> destination")
+    return (carried.groupBy("month", "source", "destination")
+            .agg(F.count("*").alias("n_carriers"), exact_sum("paid_in").alias("amount_in"), exact_sum("paid_out").alias("amount_out"))
+            .where("n_carriers > 1"))
+
+
+def scatter_gather_schemes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money that one account scatters over several others within a month and that these gather again at one destination."""
+    return scatter_gather(load_current_payments(spark, tables_dir))
+
+
+SCATTER_GATHER_SCHEMES_SQL = with_current("""
+moved AS (SELECT date_trunc('month', Date)::DATE AS month, * FROM current_payments WHERE Sender_account <> Receiver_account),
+carriers AS (
+  SELECT DISTINCT a.month, a.Sender_account AS source, a.Receiver_account AS carrier, b.Receiver_account AS destination
+  FROM moved a JOIN moved b ON a.month = b.month AND a.Receiver_account = b.Sender_account AND a.Date <= b.Date
+  WHERE a.Sender_account <> b.Receiver_account)""") + """
+SELECT month, source, destination, count(*) AS n_carriers,
+       CAST(sum((SELECT sum(CAST(Amount AS DECIMAL(38, 10))) FROM moved m
+                 WHERE m.month = c.month AND m.Sender_account = source AND m.Receiver_account = carrier)) AS DOUBLE) AS amount_in,
+       CAST(sum((SELECT sum(CAST(Amount AS DECIMAL(38, 10))) FROM moved m
+                 WHERE m.month = c.month AND m.Sender_account = carrier AND m.Receiver_account = destination)) AS DOUBLE) AS amount_out
+FROM carriers c GROUP BY ALL HAVING count(*) > 1
+"""

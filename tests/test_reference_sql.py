@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from row_comparison import assert_same_rows
-from ledgerlens.plans import evaluation, features, graph, history, ingest, profiling, training_data
+from ledgerlens.plans import evaluation, features, graph, history, ingest, investigations, profiling, training_data
 
-MODULES = [profiling, features, evaluation, graph, history, training_data, ingest]
+MODULES = [profiling, features, evaluation, graph, history, training_data, ingest, investigations]
 JOBS = sorted({(m.__name__.rsplit(".", 1)[1], name[:-4].lower())
                for m in MODULES for name in dir(m)
                if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))})
