@@ -49,6 +49,22 @@ def test_trees_learn_alike_over_several_tasks(spark, tmp_path, monkeypatch):
     assert sum(right) > 560 and all(0 < s < 1 for s in scored.values())
 
 
+def test_only_the_lighter_of_two_siblings_is_counted():
+    draw = np.random.default_rng(6)
+    x = draw.integers(0, 9, (2, 2000)).astype(np.uint8)
+    y = (x[0] > 4) ^ (x[1] > 3)
+    borders = np.full((2, boosting.MOST_BINS), np.inf)
+    borders[:, :9] = np.arange(9)
+    exchanged = []
+    nodes, at = boosting.grow_tree(x, np.where(y, -0.5, 0.5) * 2**24, np.full(2000, 0.25) * 2**24, np.arange(2000),
+                                   boosting.TreeParams(max_depth=4), borders, lambda sums: exchanged.append(sums.size) or sums)
+    inner = int((nodes["left"] >= 0).sum())
+    # the root, and one node of each pair
+    assert inner > 2 and sum(exchanged) <= (1 + inner) * 2 * 2 * boosting.MOST_BINS
+    for leaf in np.flatnonzero(nodes["left"] < 0):
+        assert nodes["cover"][leaf] == 0.25 * (at == leaf).sum()
+
+
 def test_first_tree_splits_where_brute_force_does():
     draw = np.random.default_rng(5)
     x, y = draw.integers(0, 9, (200, 2)).astype(float), draw.random(200) < 0.3
