@@ -228,7 +228,6 @@ def test_feature_context_gives_the_same_features(spark, sf0001):
 def test_weights_are_not_gathered_in_one_place(spark, capsys):
     rows = spark.createDataFrame([(0, 1)], "block long, id long")
     needed = spark.createDataFrame([(0, 5)], "block long, code long")
-    # empty like the table that training starts with, so it passes for small
     weights = spark.createDataFrame([], network.WEIGHT_SCHEMA)
     network._with_weights(rows, needed, weights, lambda block, sent: block, "block long, id long").explain()
     plan = capsys.readouterr().out
