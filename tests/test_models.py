@@ -65,6 +65,18 @@ def test_only_the_lighter_of_two_siblings_is_counted():
         assert nodes["cover"][leaf] == 0.25 * (at == leaf).sum()
 
 
+def test_features_counted_together_have_their_own_sums():
+    draw = np.random.default_rng(8)
+    widths = [60, 2, 31, 1, 7, 60]
+    bins = np.stack([draw.integers(0, width, 40_000) for width in widths]).astype(np.uint8)
+    weight = draw.integers(-2**24, 2**24, 40_000).astype(float)
+    joints = boosting.joined_features(bins)
+    assert sorted(f for joint in joints for f in joint.features) == list(range(6)) and len(joints) < 4
+    for rows in (np.arange(40_000), np.arange(0, 40_000, 2), np.arange(50)):
+        sums = boosting._histogram(bins, joints, (weight,), rows)[0]
+        assert (sums == [np.bincount(column[rows], weight[rows], minlength=boosting.MOST_BINS) for column in bins]).all()
+
+
 def test_first_tree_splits_where_brute_force_does():
     draw = np.random.default_rng(5)
     x, y = draw.integers(0, 9, (200, 2)).astype(float), draw.random(200) < 0.3
