@@ -149,6 +149,20 @@ def test_explanations_match_brute_force(spark, tmp_path):
     assert against.sum(axis=1) + against_base == pytest.approx(trees.margins(x[:6]), abs=1e-9)
 
 
+def test_leaves_with_equal_ranges_are_explained_together():
+    tree = {"feature": [0, 1, -1, -1, -1], "threshold": [2.0, 5.0, 0, 0, 0], "left": [1, 3, -1, -1, -1], "right": [2, 4, -1, -1, -1],
+            "value": [0, 0, 0.5, -0.25, 0.125], "cover": [8.0, 6, 2, 3, 3]}
+    table = {name: np.array(values * 3) for name, values in tree.items()}
+    table |= {"tree": np.repeat(np.arange(3), 5), "node": np.tile(np.arange(5), 3), "loss": np.zeros(15)}
+    three = boosting.Trees.of(-1.0, table)
+    found = explain.regions(three)
+    assert len(found) == 3 and all(len(region.values) == 3 for region in found)
+    x = np.array([[2.0, 5.0], [2.0, 6.0], [3.0, 1.0], [-np.inf, 1.0]])
+    for background in (None, x[1:]):
+        contributions, base = explain.contributions(three, x, background)
+        assert contributions.sum(axis=1) + base == pytest.approx(three.margins(x), abs=1e-12)
+
+
 def test_model_jobs_score_and_explain_every_payment(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "work_path", lambda _, name, unique=True, own=uuid.uuid4().hex, keep=jobs.work_path:
                         keep(spark, f"{own}/{name}", unique))
