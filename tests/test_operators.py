@@ -63,6 +63,15 @@ def test_weekly_activity_uses_monday_weeks(spark):
     assert by_id(features.add_activity_counts(df), "weekly_sender_transaction") == [2, 2, 1]
 
 
+def test_few_rows_are_left_to_sort_for_the_smallest(spark):
+    df = spark.range(50_000).select(F.when(F.col("id") > 2, F.col("id") * 7 % 50_000).alias("k"), F.col("id").alias("v")).repartition(8)
+    keys = [None] * 3 + sorted(i * 7 % 50_000 for i in range(3, 50_000))
+    assert [r.k for r in ordering.smallest(df, 500, "k").collect()] == keys[:500]
+    assert 500 <= ordering.up_to_rank(df, 500, "k").count() < 520
+    twice = df.limit(20).unionByName(df.limit(20))
+    assert ordering.smallest(twice, 100, "k").count() == 40 and ordering.smallest(df.limit(0), 5, "k").isEmpty()
+
+
 def test_asof_match_forward_and_backward(spark):
     left = spark.createDataFrame([(1, 1), (1, 5), (1, 9)], "k int, d int")
     right = spark.createDataFrame([(1, 5, 5), (1, 7, 7)], "k int, d int, v int").select(
