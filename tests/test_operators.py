@@ -143,7 +143,7 @@ def test_counterparty_peaks_and_node_ratios(spark):
 def test_busy_accounts_have_the_same_figures(spark):
     df = payments(spark, [(i, 1 if i % 3 else 2, 3 + i % 4, i % 12, float(i * i % 17)) for i in range(60)])
     assigned = graph.assign_snapshots(df)
-    for figures in (graph.account_flow_stats,):
+    for figures in (graph.account_flow_stats, graph.counterparty_peaks):
         gathered, spread = ({tuple(r)[:3]: tuple(r)[3:] for r in figures(assigned, busy=b).collect()} for b in (1000, 15))
         assert gathered.keys() == spread.keys()
         assert all(spread[k] == pytest.approx(v) for k, v in gathered.items())
