@@ -149,6 +149,21 @@ def test_busy_accounts_have_the_same_figures(spark):
         assert all(spread[k] == pytest.approx(v) for k, v in gathered.items())
 
 
+def _shuffled_grid(df) -> bool:
+    """Whether rows made by a generator are shuffled afterwards."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "Join" in plan.split("Generate")[0]
+
+
+def test_idle_windows_are_made_after_the_join(spark):
+    df = payments(spark, [(1, 1, 2, 0, 10), (2, 3, 4, 8, 10)])
+    starts = graph.window_starts(df)
+    assigned = graph.assign_snapshots(df, starts=starts)
+    feats = graph.node_features(graph.account_flow_stats(assigned), graph.counterparty_peaks(assigned))
+    nodes = graph.node_index(df)
+    assert not _shuffled_grid(graph.dense_nodes(feats, nodes, starts))
+
+
 def test_dense_nodes_zero_for_inactive(spark):
     df = payments(spark, [(1, 1, 2, 0, 10), (2, 3, 4, 8, 10)])
     starts = graph.window_starts(df)
