@@ -161,7 +161,9 @@ def test_idle_windows_are_made_after_the_join(spark):
     assigned = graph.assign_snapshots(df, starts=starts)
     feats = graph.node_features(graph.account_flow_stats(assigned), graph.counterparty_peaks(assigned))
     nodes = graph.node_index(df)
+    edges = spark.createDataFrame([(starts[0], 0, 1)], "window_start date, src long, dst long")
     assert not _shuffled_grid(graph.dense_nodes(feats, nodes, starts))
+    assert not _shuffled_grid(graph.neighbor_mean(feats, nodes, edges, starts))
 
 
 def test_dense_nodes_zero_for_inactive(spark):
