@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.stored import stored
 from ledgerlens.operators import cycles, features
 from ledgerlens.plans.reference_sql import VALID_TIME_SQL, with_current
 from ledgerlens.schema import (
@@ -191,7 +192,7 @@ def strided_window_features(spark: SparkSession, tables_dir: str,
     each payment takes the count of its receiver's first window starting on
     or after its date, and the same for its sender's distinct receivers.
     """
-    base = current(spark, tables_dir).select(TXN_ID, SENDER, RECEIVER, DATE)
+    base = stored(current(spark, tables_dir).select(TXN_ID, SENDER, RECEIVER, DATE), "current_payments")
     origin = base.agg(F.min(DATE)).first()[0]
     fan_in = features.add_strided_fan_in(base, period, stride, origin, RECEIVER, SENDER, "fanin_strided")
     fan_in = fan_in.withColumnRenamed("matched_window_start", "fanin_window_start")
