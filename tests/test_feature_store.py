@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.features import receiver_day_features
 from ledgerlens.plans import feature_store
 from ledgerlens.plans.features import feature_table
 from ledgerlens.schema import PAYMENT_SCHEMA
@@ -69,3 +70,11 @@ def test_payments_looked_at_cover_windows_and_weeks(spark, months):
         last = (first + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
         assert {first - dt.timedelta(days=6), last + dt.timedelta(days=30)} <= found
     assert dt.date(2023, 6, 1) not in found
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_weeks_and_months_need_no_shuffle_of_their_own(spark):
+    assert _shuffles(receiver_day_features(spark.createDataFrame([], PAYMENT_SCHEMA))) == 3
