@@ -78,3 +78,10 @@ def _shuffles(df) -> int:
 
 def test_weeks_and_months_need_no_shuffle_of_their_own(spark):
     assert _shuffles(receiver_day_features(spark.createDataFrame([], PAYMENT_SCHEMA))) == 3
+
+
+def test_changed_payments_come_from_one_shuffle(spark):
+    state = lambda *rows: spark.createDataFrame(rows, "txn_id long, Amount double")
+    changed = feature_store.changed_payments(state((1, 1.0), (2, 2.0), (3, None)), state((1, 1.0), (2, 5.0), (3, None), (4, 4.0)))
+    assert _shuffles(changed) == 1
+    assert sorted(map(tuple, changed.collect())) == [(2, 2.0), (2, 5.0), (4, 4.0)]
