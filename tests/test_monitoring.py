@@ -54,6 +54,7 @@ def test_joint_weights_are_the_minimum(spark):
 def test_joint_scores_cover_test_payments(spark, sf0001):
     scores = monitoring.hybrid_scores(spark, sf0001)
     assert scores.count() == scores.select("txn_id").distinct().count()
+    assert not any("model_scores" in file for file in scores.inputFiles())  # the stored inputs are read, not the tables again
     assert all(0 < r.hybrid_score < 1 for r in scores.collect())
     calibrated = monitoring.calibrated_scores(spark, sf0001).collect()
     assert calibrated and all(0 <= r.probability <= 1 for r in calibrated)
